@@ -1,0 +1,22 @@
+"""Join helpers with an explicit policy on broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit under which a checked side is broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``side`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is one extra job over the side, which is only used for sides
+    derived from small inputs (the commune register).  Above the limit the
+    side is returned as is, so the join shuffles both sides and adaptive
+    execution handles skewed keys.
+    """
+    if side.count() <= max_rows:
+        return F.broadcast(side)
+    return side
