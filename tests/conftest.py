@@ -1,3 +1,4 @@
+import math
 import os
 
 import duckdb
@@ -37,19 +38,28 @@ def duck_views(root: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return round(v, 5)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(records):
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(df, con, sql):
     got = rows_of(df.collect())
     want = rows_of(con.sql(sql).fetchall())
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (g, w)

@@ -180,9 +180,9 @@ def cross_network_code_clashes(spark: SparkSession, root: str) -> DataFrame:
 
 
 CROSS_NETWORK_CODE_CLASHES_SQL = """
-WITH p AS (SELECT snapshot_date, stationcode AS code, arg_min(name, pos) AS paris_name
+WITH p AS (SELECT snapshot_date, stationcode AS code, arg_min_null(name, pos) AS paris_name
            FROM paris_feed WHERE stationcode IS NOT NULL GROUP BY 1, 2),
-     n AS (SELECT snapshot_date, number AS code, arg_min(name, pos) AS nantes_name
+     n AS (SELECT snapshot_date, number AS code, arg_min_null(name, pos) AS nantes_name
            FROM nantes_feed WHERE number IS NOT NULL GROUP BY 1, 2)
 SELECT p.snapshot_date, p.code, p.paris_name, n.nantes_name
 FROM p JOIN n ON p.snapshot_date = n.snapshot_date AND p.code = n.code
@@ -206,7 +206,7 @@ def ambiguous_addresses(spark: SparkSession, root: str) -> DataFrame:
 AMBIGUOUS_ADDRESSES_SQL = """
 SELECT snapshot_date, localisation,
        count(DISTINCT insee) + max(CASE WHEN insee IS NULL THEN 1 ELSE 0 END) AS communes,
-       arg_min(insee, pos) AS first_insee
+       arg_min_null(insee, pos) AS first_insee
 FROM station_locations WHERE localisation IS NOT NULL
 GROUP BY snapshot_date, localisation
 HAVING count(DISTINCT insee) + max(CASE WHEN insee IS NULL THEN 1 ELSE 0 END) >= 2

@@ -66,3 +66,20 @@ def scan_locations_feed(spark: SparkSession, root: str, dates: Iterable[DateLike
 def scan_communes_feed(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
     """The commune register, every record; codes stay text with their leading zeros."""
     return read_feed(spark, root, COMMUNES_FEED, dates).select("snapshot_date", "pos", "code", "nom", "population")
+
+
+# Reference SQL of the scans over all dates (DuckDB dialect).
+SCAN_PARIS_FEED_SQL = """
+SELECT snapshot_date, pos, stationcode, name, is_installed, capacity, numdocksavailable, numbikesavailable,
+       mechanical, ebike, is_renting, is_returning, duedate,
+       coordonnees_geo.lon AS coordonnees_geo_lon, coordonnees_geo.lat AS coordonnees_geo_lat,
+       nom_arrondissement_communes, code_insee_commune
+FROM paris_feed
+"""
+SCAN_NANTES_FEED_SQL = """
+SELECT snapshot_date, pos, number, name, address, position.lon AS position_lon, position.lat AS position_lat,
+       bike_stands, available_bike_stands, available_bikes, status, last_update
+FROM nantes_feed
+"""
+SCAN_LOCATIONS_FEED_SQL = "SELECT snapshot_date, pos, localisation, commune, insee FROM station_locations"
+SCAN_COMMUNES_FEED_SQL = "SELECT snapshot_date, pos, code, nom, population FROM communes"
