@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_views
-from velostar.plans import analytics, audits, consolidation, reports, star
+from velostar.plans import analytics, approx, audits, consolidation, reports, star, versions
 from velostar.sources import feeds
 
 CASES = {
@@ -70,6 +70,13 @@ CASES = {
     ),
     "top_cities_by_free_docks": (analytics.top_cities_by_free_docks, analytics.TOP_CITIES_BY_FREE_DOCKS_SQL),
     "top_stations_per_city": (analytics.top_stations_per_city, analytics.TOP_STATIONS_PER_CITY_SQL),
+    "station_attribute_history": (versions.station_attribute_history, versions.STATION_ATTRIBUTE_HISTORY_SQL),
+    "commune_population_history": (versions.commune_population_history, versions.COMMUNE_POPULATION_HISTORY_SQL),
+    "commune_register_changes": (versions.commune_register_changes, versions.COMMUNE_REGISTER_CHANGES_SQL),
+    "approx_top_communes_by_readings": (
+        approx.approx_top_communes_by_readings,
+        approx.APPROX_TOP_COMMUNES_BY_READINGS_SQL,
+    ),
 }
 
 
