@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_views
-from velostar.plans import analytics, approx, audits, consolidation, reports, star, versions
+from velostar.plans import analytics, approx, audits, consolidation, reports, snapshot, star, versions
 from velostar.sources import feeds
 
 CASES = {
@@ -77,6 +77,14 @@ CASES = {
         approx.approx_top_communes_by_readings,
         approx.APPROX_TOP_COMMUNES_BY_READINGS_SQL,
     ),
+    "paris_positional_station_ids": (
+        snapshot.paris_positional_station_ids,
+        snapshot.PARIS_POSITIONAL_STATION_IDS_SQL,
+    ),
+    "nantes_continued_station_ids": (
+        snapshot.nantes_continued_station_ids,
+        snapshot.NANTES_CONTINUED_STATION_IDS_SQL,
+    ),
 }
 
 
