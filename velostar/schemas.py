@@ -91,3 +91,31 @@ WAREHOUSE_TABLES: tuple[TableDef, ...] = (
     FACT_STATION_STATEMENT,
 )
 TABLES = {t.name: t for t in WAREHOUSE_TABLES}
+
+
+# Landed feed layouts: one row per record, with the document date and position.
+_GEO = T.StructType([T.StructField("lon", T.DoubleType(), True), T.StructField("lat", T.DoubleType(), True)])
+L = T.LongType()
+
+PARIS_FEED_SCHEMA = _schema(
+    ("snapshot_date", D), ("pos", L), ("stationcode", S), ("name", S), ("is_installed", S), ("capacity", I),
+    ("numdocksavailable", I), ("numbikesavailable", I), ("mechanical", I), ("ebike", I), ("is_renting", S),
+    ("is_returning", S), ("duedate", S), ("coordonnees_geo", _GEO), ("nom_arrondissement_communes", S),
+    ("code_insee_commune", S),
+)
+NANTES_FEED_SCHEMA = _schema(
+    ("snapshot_date", D), ("pos", L), ("number", S), ("name", S), ("address", S), ("position", _GEO),
+    ("bike_stands", I), ("available_bike_stands", I), ("available_bikes", I), ("status", S), ("last_update", S),
+)
+LOCATIONS_FEED_SCHEMA = _schema(
+    ("snapshot_date", D), ("pos", L), ("localisation", S), ("commune", S), ("insee", S),
+)
+COMMUNES_FEED_SCHEMA = _schema(
+    ("snapshot_date", D), ("pos", L), ("code", S), ("nom", S), ("population", I),
+)
+FEED_SCHEMAS = {
+    "paris_feed": PARIS_FEED_SCHEMA,
+    "nantes_feed": NANTES_FEED_SCHEMA,
+    "station_locations": LOCATIONS_FEED_SCHEMA,
+    "communes": COMMUNES_FEED_SCHEMA,
+}

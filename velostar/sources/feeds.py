@@ -35,9 +35,22 @@ def _as_date(d: DateLike) -> dt.date:
 def read_feed(
     spark: SparkSession, root: str, feed: Feed | str, dates: Iterable[DateLike] | None = None
 ) -> DataFrame:
-    """Read a landed feed table, optionally restricted to some snapshot dates."""
-    table = feed.table if isinstance(feed, Feed) else feed
-    df = spark.read.parquet(table_path(root, table))
+    """Read a feed table, optionally restricted to some snapshot dates.
+
+    ``root`` holds either feed tables (``<table>.parquet``) or a landing
+    folder written by :func:`velostar.sources.landing.land_feed_snapshots`
+    (``<feed>/snapshot_date=.../*.json``).
+    """
+    from velostar.networks import FEEDS
+    from velostar.sources.landing import landed_path, read_landed
+    from velostar.warehouse import path_exists
+
+    f = feed if isinstance(feed, Feed) else next(x for x in FEEDS if x.table == feed)
+    path = table_path(root, f.table)
+    if not path_exists(spark, path) and path_exists(spark, landed_path(root, f)):
+        df = read_landed(spark, root, f)
+    else:
+        df = spark.read.parquet(path)
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin([_as_date(d) for d in dates]))
     return df
