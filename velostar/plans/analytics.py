@@ -406,9 +406,8 @@ FROM paris_first WHERE code_insee_commune IS NOT NULL GROUP BY 1, 2
 
 def city_capacity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per commune on the newest loaded day: stations, total docks and stations not installed."""
-    latest = core.consolidated_stations(spark, root).where(
-        F.col("created_date") == core.newest_station_date(spark, root)
-    )
+    day = core.newest_station_date(spark, root)
+    latest = core.on_day(core.consolidated_stations(spark, root, [day] if day else []), day)
     return (
         latest.where(F.col("city_code").isNotNull())
         .groupBy("city_code")
@@ -430,8 +429,8 @@ GROUP BY city_code
 
 
 def _fact_on_newest_day(spark: SparkSession, root: str) -> DataFrame:
-    fact = core.fact_station_statement(spark, root)
-    return fact.where(F.col("created_date") == fact.agg(F.max("created_date")).scalar())
+    day = core.newest_fact_date(spark, root)
+    return core.on_day(core.fact_station_statement(spark, root, [day] if day else []), day)
 
 
 def bikes_per_thousand_inhabitants(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from velostar.functions.dates import iso_instant, utc_date, written_date
 from velostar.networks import COMMUNES_FEED, FEEDS, LOCATIONS_FEED, NANTES, NANTES_FEED, PARIS, PARIS_FEED, Feed
 from velostar.operators.dedup import first_per_key
 from velostar.operators.joins import broadcast_if_small
-from velostar.operators.validity import day_checks
+from velostar.operators.validity import day_checks, valid_days
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 from velostar.sources.feeds import read_feed
@@ -215,10 +215,12 @@ HAVING count(DISTINCT insee) + max(CASE WHEN insee IS NULL THEN 1 ELSE 0 END) >=
 
 def city_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased commune names held by several codes in the newest valid register."""
-    cities = core.consolidated_cities(spark, root)
-    newest = cities.agg(F.max("created_date")).scalar()
+    register = read_feed(spark, root, COMMUNES_FEED).select("snapshot_date", "code")
+    days = [r[0] for r in valid_days(register, COMMUNES_FEED).collect()]
+    newest = max(days) if days else None
+    cities = core.on_day(core.consolidated_cities(spark, root, [newest] if newest else []), newest)
     return (
-        cities.where((F.col("created_date") == newest) & F.col("name").isNotNull())
+        cities.where(F.col("name").isNotNull())
         .groupBy(F.lower("name").alias("name_key"))
         .agg(F.array_sort(F.collect_set("id")).alias("codes"))
         .where(F.size("codes") >= 2)

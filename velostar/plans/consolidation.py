@@ -117,8 +117,8 @@ def latest_station_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
     Not the newest row per station: a station absent on that day is absent here.
     """
-    stations = core.consolidated_stations(spark, root)
-    return stations.where(F.col("created_date") == core.newest_station_date(spark, root))
+    day = core.newest_station_date(spark, root)
+    return core.on_day(core.consolidated_stations(spark, root, [day] if day else []), day)
 
 
 LATEST_STATION_SNAPSHOT_SQL = f"""

@@ -17,6 +17,7 @@ sides are per-day flags and per-commune tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from velostar.functions.dates import iso_instant, utc_date
 from velostar.networks import COMMUNES_FEED, LOCATIONS_FEED, NANTES, NETWORKS, PARIS, Network
 from velostar.operators.dedup import first_per_key
 from velostar.operators.joins import broadcast_if_small
-from velostar.operators.validity import keep_valid_days
+from velostar.operators.validity import keep_valid_days, valid_days
 from velostar.sources.feeds import DateLike, read_feed
 
 STATION_COLUMNS = [
@@ -149,12 +150,17 @@ def consolidated_cities(spark: SparkSession, root: str, dates: Iterable[DateLike
     )
 
 
+def _valid_communes(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
+    communes = read_feed(spark, root, COMMUNES_FEED, dates).select("snapshot_date", "pos", "code", "nom", "population")
+    return keep_valid_days(communes, COMMUNES_FEED)
+
+
 def commune_first_seen(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
-    """First valid register date of every commune code: one row per code."""
+    """First valid register date of every commune code: one row per code, one aggregate."""
     return (
-        consolidated_cities(spark, root, dates)
-        .groupBy("id")
-        .agg(F.min("created_date").alias("first_date"))
+        _valid_communes(spark, root, dates)
+        .groupBy(F.col("code").alias("id"))
+        .agg(F.min("snapshot_date").alias("first_date"))
     )
 
 
@@ -168,14 +174,58 @@ def newest_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> D
     )
 
 
+def _newest_first() -> Column:
+    """Ordering for ``max_by``: the newest day first, then the smallest position within it."""
+    return F.struct(F.col("snapshot_date"), (-F.col("pos")).alias("_neg_pos"))
+
+
 def dim_city(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
-    """City dimension: every commune code ever loaded, with its newest name and population."""
-    return newest_per_key(consolidated_cities(spark, root, dates), "id", "created_date", DIM_CITY_COLUMNS)
+    """City dimension: every commune code ever loaded, with its newest name and population.
+
+    One aggregate over the valid register records: per code, the first
+    record (smallest pos) of the newest day.
+    """
+    return (
+        _valid_communes(spark, root, dates)
+        .groupBy(F.col("code").alias("id"))
+        .agg(F.max_by(F.struct(F.col("nom").alias("name"), F.col("population").alias("nb_inhabitants")), _newest_first()).alias("_n"))
+        .select("id", "_n.name", "_n.nb_inhabitants")
+    )
 
 
 def dim_station(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
-    """Station dimension: every station id ever loaded, with its newest attributes."""
-    return newest_per_key(station_days(spark, root, dates), "id", "created_date", DIM_STATION_COLUMNS)
+    """Station dimension: every station id ever loaded, with its newest attributes.
+
+    Per network one aggregate over the valid records: per code, the first
+    record of the newest day.  Dimension attributes carry no commune, so the
+    address match is not needed here.
+    """
+    frames = []
+    for n in NETWORKS:
+        records = keep_valid_days(read_feed(spark, root, n.feed, dates), n.feed)
+        attrs = F.struct(
+            F.col(n.station_name).alias("name"),
+            _field(n.address).alias("address"),
+            F.col(n.coords).getField("lon").cast("float").alias("longitude"),
+            F.col(n.coords).getField("lat").cast("float").alias("latitude"),
+            _field(n.status).alias("status"),
+            F.col(n.capacity).alias("capacitty"),
+        )
+        frames.append(
+            records.groupBy(F.col(n.code).alias("code"))
+            .agg(F.max_by(attrs, _newest_first()).alias("_n"))
+            .select(
+                F.concat(F.lit(n.id_prefix), F.col("code")).alias("id"),
+                "code",
+                "_n.name",
+                "_n.address",
+                "_n.longitude",
+                "_n.latitude",
+                "_n.status",
+                "_n.capacitty",
+            )
+        )
+    return frames[0].unionByName(frames[1])
 
 
 def attach_known_city(days: DataFrame, first_seen: DataFrame) -> DataFrame:
@@ -190,8 +240,12 @@ def attach_known_city(days: DataFrame, first_seen: DataFrame) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
-    """Station-days that enter the fact, with all station-day columns and ``city_id``."""
-    return attach_known_city(station_days(spark, root, dates), commune_first_seen(spark, root, dates)).withColumn(
+    """Station-days (of ``dates``, default all) that enter the fact, with ``city_id``.
+
+    A reading counts when its commune is in any valid register dated on or
+    before its day, so the registers are never restricted to ``dates``.
+    """
+    return attach_known_city(station_days(spark, root, dates), commune_first_seen(spark, root)).withColumn(
         "city_id", F.col("city_code")
     )
 
@@ -201,14 +255,42 @@ def fact_station_statement(spark: SparkSession, root: str, dates: Iterable[DateL
     return fact_rows(spark, root, dates).select(F.col("id").alias("station_id"), *FACT_COLUMNS[1:])
 
 
-def newest_station_date(spark: SparkSession, root: str) -> Column:
-    """Scalar subquery: the newest valid day of either station network."""
-    days = None
-    for n in NETWORKS:
-        records = read_feed(spark, root, n.feed).select("snapshot_date", n.code)
-        d = keep_valid_days(records, n.feed).select("snapshot_date")
-        days = d if days is None else days.unionByName(d)
-    return days.agg(F.max("snapshot_date")).scalar()
+def valid_station_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Valid days of either station network, newest first.
+
+    Computed from the per-day checks (one row per network and day, a
+    calendar-bounded list), reading only the date and code columns.
+    """
+    per_network = [valid_days(read_feed(spark, root, n.feed).select("snapshot_date", n.code), n.feed) for n in NETWORKS]
+    union = per_network[0]
+    for d in per_network[1:]:
+        union = union.unionByName(d)
+    return sorted({r[0] for r in union.distinct().collect()}, reverse=True)
+
+
+def newest_station_date(spark: SparkSession, root: str) -> dt.date | None:
+    """The newest valid day of either station network (None without any)."""
+    days = valid_station_days(spark, root)
+    return days[0] if days else None
+
+
+def newest_fact_date(spark: SparkSession, root: str) -> dt.date | None:
+    """The newest day holding fact rows.
+
+    Valid days are tried newest first, each with a one-day plan whose date
+    filter reaches the scans, so the usual answer costs one day of work.
+    """
+    for day in valid_station_days(spark, root):
+        if not fact_rows(spark, root, [day]).isEmpty():
+            return day
+    return None
+
+
+def on_day(df: DataFrame, day: dt.date | None, column: str = "created_date") -> DataFrame:
+    """Rows of ``df`` on ``day``; no rows when there is no such day."""
+    if day is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(column) == F.lit(day))
 
 
 __all__ = [

@@ -27,9 +27,10 @@ def docks_by_city(spark: SparkSession, root: str, names: Iterable[str] = DEFAULT
     a name stay separate rows.
     """
     names = [n.lower() for n in names]
-    fact = core.fact_station_statement(spark, root)
-    on_day = fact.where(F.col("created_date") == core.newest_station_date(spark, root))
-    sums = on_day.groupBy("city_id").agg(F.sum("bicycle_docks_available").alias("sum_bicycle_docks_available"))
+    day = core.newest_station_date(spark, root)
+    # The day is a literal, so the scans read that day only.
+    fact = core.on_day(core.fact_station_statement(spark, root, [day] if day else []), day)
+    sums = fact.groupBy("city_id").agg(F.sum("bicycle_docks_available").alias("sum_bicycle_docks_available"))
     dim = core.dim_city(spark, root).where(F.lower("name").isin(names))
     return dim.join(sums, dim.id == sums.city_id, "inner").select("name", "sum_bicycle_docks_available")
 

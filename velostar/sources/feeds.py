@@ -45,12 +45,15 @@ def read_feed(
     from velostar.sources.landing import landed_path, read_landed
     from velostar.warehouse import path_exists
 
+    from velostar.schemas import FEED_SCHEMAS
+
     f = feed if isinstance(feed, Feed) else next(x for x in FEEDS if x.table == feed)
     path = table_path(root, f.table)
     if not path_exists(spark, path) and path_exists(spark, landed_path(root, f)):
         df = read_landed(spark, root, f)
     else:
-        df = spark.read.parquet(path)
+        # The declared schema skips schema inference and pins every field's type.
+        df = spark.read.schema(FEED_SCHEMAS[f.table]).parquet(path)
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin([_as_date(d) for d in dates]))
     return df
