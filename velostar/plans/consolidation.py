@@ -8,7 +8,9 @@ folder under the shared checkpoint folder) and return the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.networks import NANTES, PARIS, PARIS_FEED
@@ -20,6 +22,8 @@ from velostar.schemas import CONSOLIDATE_CITY, CONSOLIDATE_STATION, CONSOLIDATE_
 from velostar.sources.feeds import read_feed
 from velostar.warehouse import stored
 
+log = logging.getLogger(__name__)
+
 
 def consolidate_cities(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One dated city row per commune code and valid register day (first record wins)."""
@@ -85,13 +89,13 @@ CONSOLIDATE_NANTES_STATIONS_SQL = f"WITH {CORE_CTES} {_STATION_SELECT} WHERE net
 
 def _statements(spark: SparkSession, root: str, network, warehouse: str | None) -> DataFrame:
     days = core.station_days(spark, root, networks=[network])
-    # Every reading carries its stable station id; the observed count of
-    # readings without one is the audit of unmatched stations.
-    audit = Observation(f"{network.name}_unmatched_readings")
-    readings = days.select(F.col("id").alias("station_id"), *core.STATEMENT_COLUMNS[1:]).observe(
-        audit, F.count_if(F.col("station_id").isNull()).alias("readings_without_station")
-    )
-    return stored(spark, readings, CONSOLIDATE_STATION_STATEMENT, warehouse)
+    readings = days.select(F.col("id").alias("station_id"), *core.STATEMENT_COLUMNS[1:])
+    out = stored(spark, readings, CONSOLIDATE_STATION_STATEMENT, warehouse)
+    # Audit of readings without a station id, counted on the stored rows.
+    unmatched = out.where(F.col("station_id").isNull()).count()
+    if unmatched:
+        log.warning("%s: %d readings without a station id", network.name, unmatched)
+    return out
 
 
 def consolidate_paris_statements(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
