@@ -8,8 +8,9 @@ reading whose station lies in a commune already present in a valid register.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velostar.operators.quality import assert_no_rows, check_foreign_key, check_not_null, check_primary_key
+from velostar.operators.quality import assert_keys_hold, assert_no_rows, check_foreign_key
 from velostar.operators.upsert import upsert_by_key
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
@@ -52,16 +53,15 @@ def build_fact_station_statement(spark: SparkSession, root: str, warehouse: str
     write_table(core.dim_station(spark, root), warehouse, DIM_STATION)
     write_table(core.fact_station_statement(spark, root), warehouse, FACT_STATION_STATEMENT)
     fact = read_table(spark, warehouse, FACT_STATION_STATEMENT)
-    assert_no_rows(check_not_null(fact, FACT_STATION_STATEMENT.required), "fact rows with a null key")
-    assert_no_rows(check_primary_key(fact, ["station_id", "created_date"]), "repeated fact keys")
-    assert_no_rows(
-        check_foreign_key(fact, read_table(spark, warehouse, DIM_STATION), "station_id", "id"),
-        "fact rows without a station",
-    )
-    assert_no_rows(
-        check_foreign_key(fact, read_table(spark, warehouse, DIM_CITY), "city_id", "id"),
-        "fact rows without a city",
+    assert_keys_hold(fact, ["station_id", "created_date"], FACT_STATION_STATEMENT.required, "fact_station_statement")
+    dangling = check_foreign_key(fact, read_table(spark, warehouse, DIM_STATION), "station_id", "id").select(
+        "station_id"
+    ).unionByName(
+        check_foreign_key(fact, read_table(spark, warehouse, DIM_CITY), "city_id", "id").select(
+            F.col("city_id").alias("station_id")
+        )
     )
+    assert_no_rows(dangling, "fact rows without their station or city")
     return fact
 
 

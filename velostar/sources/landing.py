@@ -39,6 +39,7 @@ def land_feed(
     path = landed_path(landing, feed)
     (
         records.select(*FEED_SCHEMAS[feed.table].fieldNames())
+        .hint("rebalance", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")

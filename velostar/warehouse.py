@@ -42,8 +42,12 @@ def write_table(df: DataFrame, warehouse: str, table: TableDef) -> None:
     out = df.select(*table.columns)
     path = table_path(warehouse, table)
     if table.partition_by:
+        # Rebalance on the partition column: adaptive execution sizes the
+        # write tasks (merging small ones, splitting a skewed day), so each
+        # date gets few, reasonably large files.
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", table.partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(table.partition_by)
             .parquet(path)
@@ -94,7 +98,31 @@ def replace_table(spark: SparkSession, df: DataFrame, warehouse: str, table: Tab
     Spark refuses to overwrite a path that the same plan reads, so the rows
     are first written to a staging folder, then copied over the table.
     """
+    if not path_exists(spark, table_path(warehouse, table)):
+        write_table(df, warehouse, table)
+        return read_table(spark, warehouse, table)
     staging = new_work_dir(spark, f"staging-{table.name}")
     df.select(*table.columns).write.mode("overwrite").parquet(staging)
     write_table(spark.read.parquet(staging), warehouse, table)
     return read_table(spark, warehouse, table)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def move_into_place(spark: SparkSession, staged_dir: str, target_dir: str) -> bool:
+    """Move a staged partition folder to its place in a table, when that place is free.
+
+    A rename is a metadata operation (the usual last step of an output
+    commit), so publishing a new date costs no rewrite.  Returns False,
+    touching nothing, when the target already exists.
+    """
+    fs, target = _fs(spark, target_dir)
+    if fs.exists(target):
+        return False
+    _, source = _fs(spark, staged_dir)
+    fs.mkdirs(target.getParent())
+    return bool(fs.rename(source, target))
