@@ -12,6 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velostar.operators.relational import (
+    avg_bikes_by_station,
+    filter_names,
+    join_dimension_to_aggregate,
+    sum_docks_by_city,
+)
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 
@@ -30,9 +36,10 @@ def docks_by_city(spark: SparkSession, root: str, names: Iterable[str] = DEFAULT
     day = core.newest_station_date(spark, root)
     # The day is a literal, so the scans read that day only.
     fact = core.on_day(core.fact_station_statement(spark, root, [day] if day else []), day)
-    sums = fact.groupBy("city_id").agg(F.sum("bicycle_docks_available").alias("sum_bicycle_docks_available"))
-    dim = core.dim_city(spark, root).where(F.lower("name").isin(names))
-    return dim.join(sums, dim.id == sums.city_id, "inner").select("name", "sum_bicycle_docks_available")
+    dim = filter_names(core.dim_city(spark, root), "name", names)
+    return join_dimension_to_aggregate(dim, sum_docks_by_city(fact), "id", "city_id").select(
+        "name", "sum_bicycle_docks_available"
+    )
 
 
 DOCKS_BY_CITY_SQL = f"""
@@ -51,13 +58,10 @@ def average_bikes_per_station(spark: SparkSession, root: str) -> DataFrame:
     Despite its name the column averages bikes; stations without fact rows
     are absent.
     """
-    avg = (
-        core.fact_station_statement(spark, root)
-        .groupBy("station_id")
-        .agg(F.avg("bicycle_available").alias("avg_dock_available"))
+    avg = avg_bikes_by_station(core.fact_station_statement(spark, root))
+    return join_dimension_to_aggregate(core.dim_station(spark, root), avg, "id", "station_id").select(
+        "name", "code", "address", "avg_dock_available"
     )
-    dim = core.dim_station(spark, root)
-    return dim.join(avg, dim.id == avg.station_id, "inner").select("name", "code", "address", "avg_dock_available")
 
 
 AVERAGE_BIKES_PER_STATION_SQL = f"""

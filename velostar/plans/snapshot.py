@@ -29,6 +29,7 @@ from velostar.networks import COMMUNES_FEED, LOCATIONS_FEED, NANTES_FEED, PARIS_
 from velostar.operators.dedup import first_per_key
 from velostar.operators.ids import consecutive_ids, positional_ids
 from velostar.operators.joins import broadcast_if_small
+from velostar.operators.relational import union_networks
 from velostar.operators.validity import keep_valid_days
 from velostar.plans.reports import DEFAULT_CITY_NAMES
 from velostar.sources.feeds import read_feed
@@ -225,21 +226,15 @@ def _snapshot_statements(spark: SparkSession, root: str, dates, stations: DataFr
     nantes = keep_valid_days(_restrict(read_feed(spark, root, NANTES_FEED), dates), NANTES_FEED)
     p = _readings(paris, "stationcode", "numdocksavailable", "numbikesavailable", "duedate", stations, "left")
     n = _readings(nantes, "number", "available_bike_stands", "available_bikes", "last_update", stations, "inner")
-    batches = p.withColumn("_batch", F.lit(2)).unionByName(n.withColumn("_batch", F.lit(1)))
-    # Later batch wins between batches; first record wins within a batch.
-    order = F.struct((-F.col("_batch")).alias("b"), F.col("pos").alias("p"))
-    return (
-        batches.where(F.col("station_id").isNotNull())
-        .withColumn("_order", order)
-        .groupBy("station_id", "created_date")
-        .agg(F.min_by(F.struct("bicycle_docks_available", "bicycle_available", "last_statement_date"), "_order").alias("_r"))
-        .select(
-            "station_id",
-            "_r.bicycle_docks_available",
-            "_r.bicycle_available",
-            "_r.last_statement_date",
-            "created_date",
-        )
+    # Nantes is loaded first and paris second: the later batch wins a key,
+    # the first record wins within a batch.  Unmatched paris readings have no id.
+    merged = union_networks(
+        [n.where(F.col("station_id").isNotNull()), p.where(F.col("station_id").isNotNull())],
+        ["station_id", "created_date"],
+        order="pos",
+    )
+    return merged.select(
+        "station_id", "bicycle_docks_available", "bicycle_available", "last_statement_date", "created_date"
     )
 
 

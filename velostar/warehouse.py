@@ -126,3 +126,12 @@ def move_into_place(spark: SparkSession, staged_dir: str, target_dir: str) -> bo
     _, source = _fs(spark, staged_dir)
     fs.mkdirs(target.getParent())
     return bool(fs.rename(source, target))
+
+
+def create_tables(spark: SparkSession, warehouse: str, tables, reset: bool) -> None:
+    """Create empty tables: ``reset`` empties existing ones, otherwise existing tables are kept."""
+    for table in tables:
+        writer = spark.createDataFrame([], table.schema).write.mode("overwrite" if reset else "ignore")
+        if table.partition_by:
+            writer = writer.partitionBy(table.partition_by)
+        writer.parquet(table_path(warehouse, table))
