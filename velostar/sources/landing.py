@@ -102,8 +102,9 @@ def read_json_documents(spark: SparkSession, root: str, file_name: str, record_s
     ``snapshot_date`` taken from the folder name and ``pos`` the 0-based
     position in the array.  A document is one JSON value, so it is parsed
     by one task; landing it as JSON Lines makes later reads splittable.
-    Anything but an array of objects (an error payload, an HTML page) gives
-    no record, so the day shows up as empty to the validation.
+    A single JSON object (an error payload such as ``{"error": "quota"}``)
+    becomes one record whose fields are all null, which the day validation
+    rejects; text that is not JSON (an HTML error page) gives no record.
     """
     docs = spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/{file_name}")
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
