@@ -204,8 +204,10 @@ def _network_valid_days(spark: SparkSession, root: str) -> DataFrame:
 def station_missing_days(spark: SparkSession, root: str) -> DataFrame:
     """Valid days on which a station vanished between its first and last appearance.
 
-    Consecutive appearances of a station bound each gap; the network's valid
-    days inside a gap (a small per-day table, broadcast) are the missing days.
+    Consecutive appearances of a station bound each gap; the calendar days
+    inside a gap are generated in place and kept when they are valid days of
+    the station's network (a per-day table, broadcast), so the work follows
+    the number of missing days.
     """
     gaps = (
         _readings(spark, root)
@@ -213,13 +215,13 @@ def station_missing_days(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("_next", F.lead("created_date").over(_by_station()))
         .where(F.col("_next").isNotNull() & (F.datediff("_next", "created_date") > 1))
     )
-    days = F.broadcast(_network_valid_days(spark, root).withColumnRenamed("network", "_net"))
-    inside = (
-        (F.col("network") == F.col("_net"))
-        & (F.col("snapshot_date") > F.col("created_date"))
-        & (F.col("snapshot_date") < F.col("_next"))
+    inside = gaps.select(
+        "network",
+        "station_id",
+        F.explode(F.sequence(F.date_add("created_date", 1), F.date_sub("_next", 1))).alias("missing_date"),
     )
-    return gaps.join(days, inside, "inner").select("station_id", F.col("snapshot_date").alias("missing_date"))
+    days = F.broadcast(_network_valid_days(spark, root).withColumnRenamed("snapshot_date", "missing_date"))
+    return inside.join(days, ["network", "missing_date"], "left_semi").select("station_id", "missing_date")
 
 
 STATION_MISSING_DAYS_SQL = f"""

@@ -140,9 +140,10 @@ def forecast_city_bikes(
         F.avg(F.when(F.col("created_date") >= level_start, F.col("bikes"))).alias("_level_mean"),
     )
     by_weekday = recent.groupBy("city_id", F.weekday("created_date").alias("_dow")).agg(F.avg("bikes").alias("_dow_mean"))
-    # One row per forecast day: the horizon is a parameter, the work is per city.
-    steps = spark.range(1, horizon_days + 1).select(F.date_add(last, F.col("id").cast("int")).alias("forecast_date"))
-    grid = level.crossJoin(F.broadcast(steps)).withColumn("_dow", F.weekday("forecast_date"))
+    # Each city's forecast days, generated in place from the horizon.
+    grid = level.select(
+        "*", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("forecast_date")
+    ).withColumn("_dow", F.weekday("forecast_date"))
     joined = grid.join(by_weekday, ["city_id", "_dow"], "left")
     ratio = F.when(F.col("_season_mean") > 0, F.coalesce(F.col("_level_mean"), F.col("_season_mean")) / F.col("_season_mean")).otherwise(
         F.lit(1.0)
