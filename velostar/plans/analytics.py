@@ -22,8 +22,10 @@ def _by_station() -> Window:
     return Window.partitionBy("station_id").orderBy("created_date")
 
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return core.station_days(spark, root).withColumnRenamed("id", "station_id")
+def _readings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Station-days with ``id`` as ``station_id``, reading only ``columns`` (plus id and day)."""
+    wanted = list(dict.fromkeys(["id", "created_date", *columns]))
+    return core.station_days(spark, root, columns=wanted).withColumnRenamed("id", "station_id")
 
 
 def _occupancy(bikes: str = "bikes", capacity: str = "capacity"):
@@ -56,7 +58,7 @@ FROM fact f LEFT JOIN dim_city d ON d.id = f.city_id GROUP BY f.city_id, f.creat
 
 def station_daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's share of occupied docks: bikes over the same day's capacity."""
-    return _readings(spark, root).select(
+    return _readings(spark, root, "bicycle_available", "capacitty").select(
         "station_id",
         "created_date",
         F.col("bicycle_available").alias("bikes"),
@@ -131,7 +133,7 @@ def empty_full_station_days(spark: SparkSession, root: str) -> DataFrame:
     """Station-days with no bike to rent ('empty') or no dock to return one ('full')."""
     bikes, docks = F.col("bicycle_available"), F.col("bicycle_docks_available")
     return (
-        _readings(spark, root)
+        _readings(spark, root, "bicycle_available", "bicycle_docks_available")
         .where((bikes == 0) | (docks == 0))
         .select("station_id", "created_date", F.when(bikes == 0, "empty").otherwise("full").alias("state"))
     )
@@ -150,7 +152,7 @@ def station_empty_streaks(spark: SparkSession, root: str) -> DataFrame:
     Gaps and islands: consecutive empty days share ``date - row_number``.
     The earliest streak wins among equally long ones.
     """
-    empty = _readings(spark, root).where(F.col("bicycle_available") == 0).select("station_id", "created_date")
+    empty = _readings(spark, root, "bicycle_available").where(F.col("bicycle_available") == 0).select("station_id", "created_date")
     islands = empty.withColumn("_grp", F.date_sub("created_date", F.row_number().over(_by_station())))
     runs = islands.groupBy("station_id", "_grp").agg(
         F.count(F.lit(1)).cast("int").alias("days"), F.min("created_date").alias("start")
@@ -173,7 +175,7 @@ SELECT station_id, days AS longest_days, start AS streak_start FROM (
 def station_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Each station's first and last day in the feeds and how many days it reported."""
     return (
-        _readings(spark, root)
+        _readings(spark, root, "network")
         .groupBy("station_id", "network")
         .agg(
             F.min("created_date").alias("first_seen"),
@@ -210,7 +212,7 @@ def station_missing_days(spark: SparkSession, root: str) -> DataFrame:
     the number of missing days.
     """
     gaps = (
-        _readings(spark, root)
+        _readings(spark, root, "network")
         .select("network", "station_id", "created_date")
         .withColumn("_next", F.lead("created_date").over(_by_station()))
         .where(F.col("_next").isNotNull() & (F.datediff("_next", "created_date") > 1))
@@ -244,7 +246,7 @@ def daily_new_and_gone_stations(spark: SparkSession, root: str) -> DataFrame:
     days = _network_valid_days(spark, root)
     by_net = Window.partitionBy("network").orderBy("snapshot_date")
     days = days.withColumn("_next_valid", F.lead("snapshot_date").over(by_net))
-    readings = _readings(spark, root).select("network", "station_id", "created_date")
+    readings = _readings(spark, root, "network").select("network", "station_id", "created_date")
     readings = readings.withColumn("_first", F.min("created_date").over(Window.partitionBy("station_id")))
     readings = readings.withColumn("_next_seen", F.lead("created_date").over(_by_station()))
     with_next = readings.join(
@@ -299,7 +301,7 @@ def rolling_7day_bikes(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's trailing seven-calendar-day count and mean of the station's bikes."""
     day_no = F.datediff(F.col("created_date"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("station_id").orderBy(day_no).rangeBetween(-6, 0)
-    return _readings(spark, root).select(
+    return _readings(spark, root, "bicycle_available").select(
         "station_id",
         "created_date",
         F.count("bicycle_available").over(w).alias("readings_7d"),
@@ -318,7 +320,7 @@ WINDOW w AS (PARTITION BY id ORDER BY created_date RANGE BETWEEN INTERVAL 6 DAYS
 
 def day_over_day_bike_change(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's change in bikes since the station's previous reading (gaps not filled)."""
-    r = _readings(spark, root)
+    r = _readings(spark, root, "bicycle_available")
     return r.select(
         "station_id",
         "created_date",
@@ -356,7 +358,7 @@ GROUP BY 1, 2
 def bike_count_outliers(spark: SparkSession, root: str, min_readings: int = 7, z: float = 3.0) -> DataFrame:
     """Readings more than ``z`` population standard deviations from the station's own mean."""
     whole = Window.partitionBy("station_id")
-    r = _readings(spark, root).where(F.col("bicycle_available").isNotNull())
+    r = _readings(spark, root, "bicycle_available").where(F.col("bicycle_available").isNotNull())
     r = r.select(
         "station_id",
         "created_date",

@@ -149,7 +149,7 @@ CONFLICTING_FEED_RECORDS_SQL = (
 
 def orphan_city_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings the fact leaves out: their station's commune is null or not yet registered."""
-    days = core.station_days(spark, root)
+    days = core.station_days(spark, root, columns=["id", "created_date", "city_code"])
     first_seen = broadcast_if_small(core.commune_first_seen(spark, root))
     known = (F.col("city_code") == F.col("_city")) & (F.col("_first") <= F.col("created_date"))
     fs = first_seen.select(F.col("id").alias("_city"), F.col("first_date").alias("_first"))
@@ -237,7 +237,9 @@ GROUP BY lower(name) HAVING count(DISTINCT id) >= 2
 
 def capacity_mismatch_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose bikes plus free docks exceed the station's capacity."""
-    days = core.station_days(spark, root)
+    days = core.station_days(
+        spark, root, columns=["id", "created_date", "capacitty", "bicycle_available", "bicycle_docks_available"]
+    )
     excess = F.col("bicycle_available") + F.col("bicycle_docks_available") - F.col("capacitty")
     return days.where(excess > 0).select(
         F.col("id").alias("station_id"),
@@ -259,7 +261,9 @@ FROM station_days WHERE bicycle_available + bicycle_docks_available > capacitty
 
 def stale_readings(spark: SparkSession, root: str, min_lag_days: int = 2) -> DataFrame:
     """Readings whose station last reported ``min_lag_days`` or more before the document's day."""
-    days = core.station_days(spark, root).withColumn("update_utc", iso_instant("update_text"))
+    days = core.station_days(spark, root, columns=["id", "created_date", "update_text"]).withColumn(
+        "update_utc", iso_instant("update_text")
+    )
     lag = F.datediff(F.col("created_date"), utc_date("update_utc"))
     return days.where(F.col("update_utc").isNotNull() & (lag >= min_lag_days)).select(
         F.col("id").alias("station_id"), "created_date", "update_utc", lag.alias("lag_days")
@@ -276,7 +280,9 @@ FROM station_days WHERE update_text IS NOT NULL AND created_date - last_statemen
 
 def statement_date_shift(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose UTC update date differs from the date written in the feed."""
-    days = core.station_days(spark, root).where(F.col("update_text").isNotNull())
+    days = core.station_days(
+        spark, root, columns=["id", "created_date", "update_text", "last_statement_date"]
+    ).where(F.col("update_text").isNotNull())
     written = written_date("update_text")
     return days.where(written != F.col("last_statement_date")).select(
         F.col("id").alias("station_id"),

@@ -88,7 +88,7 @@ CONSOLIDATE_NANTES_STATIONS_SQL = f"WITH {CORE_CTES} {_STATION_SELECT} WHERE net
 
 
 def _statements(spark: SparkSession, root: str, network, warehouse: str | None) -> DataFrame:
-    days = core.station_days(spark, root, networks=[network])
+    days = core.station_days(spark, root, networks=[network], columns=["id", *core.STATEMENT_COLUMNS[1:]])
     readings = days.select(F.col("id").alias("station_id"), *core.STATEMENT_COLUMNS[1:])
     out = stored(spark, readings, CONSOLIDATE_STATION_STATEMENT, warehouse)
     # Audit of readings without a station id, counted on the stored rows.

@@ -42,6 +42,10 @@ FACT_COLUMNS = [
     "station_id", "city_id", "bicycle_docks_available", "bicycle_available",
     "last_statement_date", "created_date",
 ]
+# Station-day columns behind the fact.
+FACT_SOURCE_COLUMNS = [
+    "id", "city_code", "bicycle_docks_available", "bicycle_available", "last_statement_date", "created_date",
+]
 DIM_STATION_COLUMNS = ["id", "code", "name", "address", "longitude", "latitude", "status", "capacitty"]
 DIM_CITY_COLUMNS = ["id", "name", "nb_inhabitants"]
 
@@ -69,12 +73,63 @@ def first_locations(spark: SparkSession, root: str, dates: Iterable[DateLike] |
     return first_per_key(keep_valid_days(locations, LOCATIONS_FEED), ["snapshot_date", "localisation"])
 
 
+STATION_DAY_COLUMNS = [
+    "network", "id", "code", "name", "city_name", "city_code", "address", "longitude", "latitude", "status",
+    "created_date", "capacitty", "bicycle_docks_available", "bicycle_available", "update_text",
+    "last_statement_date", "pos",
+]
+
+
+def _station_day_fields(network: Network) -> dict[str, tuple[Column, list[str]]]:
+    """Each station-day column: its expression over the first record, and the feed fields it reads."""
+    located = network.located_by_address
+    coords = F.col(network.coords)
+    return {
+        "network": (F.lit(network.name), []),
+        "id": (F.concat(F.lit(network.id_prefix), F.col(network.code)), []),
+        "code": (F.col(network.code), []),
+        "name": (F.col(network.station_name), [network.station_name]),
+        "city_name": (F.col("_loc_commune") if located else _field(network.city_name), [] if located else [network.city_name]),
+        "city_code": (F.col("_loc_insee") if located else _field(network.city_code), [] if located else [network.city_code]),
+        "address": (_field(network.address), [network.address] if network.address else []),
+        "longitude": (coords.getField("lon").cast("float"), [network.coords]),
+        "latitude": (coords.getField("lat").cast("float"), [network.coords]),
+        "status": (_field(network.status), [network.status] if network.status else []),
+        "created_date": (F.col("snapshot_date"), []),
+        "capacitty": (F.col(network.capacity), [network.capacity]),
+        "bicycle_docks_available": (F.col(network.docks), [network.docks]),
+        "bicycle_available": (F.col(network.bikes), [network.bikes]),
+        "update_text": (F.col(network.update_time), [network.update_time]),
+        "last_statement_date": (utc_date(iso_instant(network.update_time)), [network.update_time]),
+        "pos": (F.col("pos"), []),
+    }
+
+
 def network_station_days(
-    spark: SparkSession, root: str, network: Network, dates: Iterable[DateLike] | None = None
+    spark: SparkSession,
+    root: str,
+    network: Network,
+    dates: Iterable[DateLike] | None = None,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Station-days of one network with the consolidated station and reading columns."""
-    first = first_records(spark, root, network, dates)
-    if network.located_by_address:
+    """Station-days of one network: the chosen consolidated columns of each code's first record.
+
+    Only the feed fields behind ``columns`` are read (the first-record
+    aggregate would otherwise carry whole rows), and the address match runs
+    only when a commune column is asked for.
+    """
+    columns = list(columns) if columns is not None else STATION_DAY_COLUMNS
+    fields = _station_day_fields(network)
+    needs_location = network.located_by_address and bool({"city_name", "city_code"} & set(columns))
+    raw = ["snapshot_date", "pos", network.code]
+    for c in columns:
+        raw += fields[c][1]
+    if needs_location:
+        raw.append(network.address)
+    raw = list(dict.fromkeys(raw))
+    records = read_feed(spark, root, network.feed, dates).select(*raw)
+    first = first_per_key(keep_valid_days(records, network.feed), ["snapshot_date", network.code])
+    if needs_location:
         loc = first_locations(spark, root, dates).select(
             F.col("snapshot_date").alias("_loc_date"),
             F.col("localisation").alias("_loc_address"),
@@ -87,29 +142,9 @@ def network_station_days(
             F.col("_loc_address")
         )
         first = first.join(loc, cond, "left")
-        city_name, city_code = F.col("_loc_commune"), F.col("_loc_insee")
-    else:
-        city_name, city_code = _field(network.city_name), _field(network.city_code)
-    code = F.col(network.code)
-    return first.select(
-        F.lit(network.name).alias("network"),
-        F.concat(F.lit(network.id_prefix), code).alias("id"),
-        code.alias("code"),
-        F.col(network.station_name).alias("name"),
-        city_name.alias("city_name"),
-        city_code.alias("city_code"),
-        _field(network.address).alias("address"),
-        F.col(network.coords).getField("lon").cast("float").alias("longitude"),
-        F.col(network.coords).getField("lat").cast("float").alias("latitude"),
-        _field(network.status).alias("status"),
-        F.col("snapshot_date").alias("created_date"),
-        F.col(network.capacity).alias("capacitty"),
-        F.col(network.docks).alias("bicycle_docks_available"),
-        F.col(network.bikes).alias("bicycle_available"),
-        F.col(network.update_time).alias("update_text"),
-        utc_date(iso_instant(network.update_time)).alias("last_statement_date"),
-        F.col("pos"),
-    )
+    elif network.located_by_address:
+        first = first.select("*", F.lit(None).cast("string").alias("_loc_commune"), F.lit(None).cast("string").alias("_loc_insee"))
+    return first.select(*[fields[c][0].alias(c) for c in columns])
 
 
 def station_days(
@@ -117,9 +152,14 @@ def station_days(
     root: str,
     dates: Iterable[DateLike] | None = None,
     networks: Iterable[Network] = NETWORKS,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Station-days of all networks; ``id`` is also the reading's ``station_id``."""
-    frames = [network_station_days(spark, root, n, dates) for n in networks]
+    """Station-days of all networks; ``id`` is also the reading's ``station_id``.
+
+    ``columns`` (default all of :data:`STATION_DAY_COLUMNS`) limits what is read.
+    """
+    columns = list(columns) if columns is not None else None
+    frames = [network_station_days(spark, root, n, dates, columns) for n in networks]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -128,13 +168,13 @@ def station_days(
 
 def consolidated_stations(spark: SparkSession, root: str, dates=None, networks=NETWORKS) -> DataFrame:
     """Rows of ``consolidate_station``: one per station id and day."""
-    return station_days(spark, root, dates, networks).select(*STATION_COLUMNS)
+    return station_days(spark, root, dates, networks, STATION_COLUMNS)
 
 
 def consolidated_statements(spark: SparkSession, root: str, dates=None, networks=NETWORKS) -> DataFrame:
     """Rows of ``consolidate_station_statement``: one reading per station id and day."""
-    return station_days(spark, root, dates, networks).select(
-        F.col("id").alias("station_id"), *STATEMENT_COLUMNS[1:]
+    return station_days(spark, root, dates, networks, ["id", *STATEMENT_COLUMNS[1:]]).withColumnRenamed(
+        "id", "station_id"
     )
 
 
@@ -245,9 +285,8 @@ def fact_rows(spark: SparkSession, root: str, dates: Iterable[DateLike] | None =
     A reading counts when its commune is in any valid register dated on or
     before its day, so the registers are never restricted to ``dates``.
     """
-    return attach_known_city(station_days(spark, root, dates), commune_first_seen(spark, root)).withColumn(
-        "city_id", F.col("city_code")
-    )
+    days = station_days(spark, root, dates, columns=FACT_SOURCE_COLUMNS)
+    return attach_known_city(days, commune_first_seen(spark, root)).withColumn("city_id", F.col("city_code"))
 
 
 def fact_station_statement(spark: SparkSession, root: str, dates: Iterable[DateLike] | None = None) -> DataFrame:

@@ -34,7 +34,9 @@ FEATURES = [
 
 def station_day_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per station reading: model features and, where the next day was read, the label."""
-    r = core.station_days(spark, root).select(
+    r = core.station_days(
+        spark, root, columns=["id", "created_date", "bicycle_available", "bicycle_docks_available", "capacitty"]
+    ).select(
         F.col("id").alias("station_id"),
         "created_date",
         F.col("bicycle_available").alias("bikes"),

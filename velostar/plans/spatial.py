@@ -71,7 +71,7 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
     settled exactly, with ties going to the smaller station id.
     """
     readings = (
-        core.station_days(spark, root)
+        core.station_days(spark, root, columns=["id", "created_date", "bicycle_available", "latitude", "longitude"])
         .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .select(
             F.col("id").alias("station_id"),

@@ -17,7 +17,7 @@ STATION_ATTRIBUTES = ["name", "address", "city_code", "longitude", "latitude", "
 
 def station_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     """Every station's attribute versions with the first and last day each held."""
-    rows = core.station_days(spark, root).select(F.col("id").alias("station_id"), "created_date", *STATION_ATTRIBUTES)
+    rows = core.station_days(spark, root, columns=["id", "created_date", *STATION_ATTRIBUTES]).select(F.col("id").alias("station_id"), "created_date", *STATION_ATTRIBUTES)
     return validity_intervals(rows, "station_id", "created_date", STATION_ATTRIBUTES)
 
 
