@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostar.networks import NETWORKS, PARIS
+from velostar.operators.dedup import first_per_key
 from velostar.operators.topk import top_k, top_k_per_group
-from velostar.operators.validity import day_checks, valid_days
+from velostar.operators.validity import day_checks, keep_valid_days, valid_days
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 from velostar.sources.feeds import read_feed
@@ -510,3 +511,86 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY city_id ORDER BY avg_bikes
 SELECT r.city_id, r.rank, r.station_id, d.name, r.avg_bikes FROM r LEFT JOIN dim_station d ON d.id = r.station_id
 WHERE r.rank <= 3
 """
+
+
+def station_status_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per network and valid day: reporting stations and how many were installed, renting, returning.
+
+    Paris reports ``is_installed``, ``is_renting`` and ``is_returning``
+    ("OUI"/"NON"); nantes reports one ``status`` ("OPEN"/"CLOSED"), counted
+    as installed, renting and returning alike.
+    """
+    frames = []
+    for n in NETWORKS:
+        flags = ["is_installed", "is_renting", "is_returning"] if n is PARIS else ["status"]
+        records = read_feed(spark, root, n.feed).select("snapshot_date", "pos", n.code, *flags)
+        first = first_per_key(keep_valid_days(records, n.feed), ["snapshot_date", n.code])
+        if n is PARIS:
+            installed, renting, returning = (F.col(c) == "OUI" for c in flags)
+        else:
+            installed = renting = returning = F.col("status") == "OPEN"
+        frames.append(
+            first.groupBy("snapshot_date").agg(
+                F.lit(n.name).alias("network"),
+                F.count(F.lit(1)).alias("stations"),
+                F.count_if(installed).alias("installed"),
+                F.count_if(renting).alias("renting"),
+                F.count_if(returning).alias("returning"),
+            )
+        )
+    out = frames[0].unionByName(frames[1])
+    return out.select(
+        "network", "snapshot_date", "stations", "installed", "renting", "returning",
+        (F.col("installed") / F.col("stations")).alias("installed_share"),
+    )
+
+
+STATION_STATUS_BY_DAY_SQL = f"""
+WITH {CORE_CTES}
+SELECT 'paris' AS network, snapshot_date, count(*) AS stations,
+       count(*) FILTER (WHERE is_installed = 'OUI') AS installed,
+       count(*) FILTER (WHERE is_renting = 'OUI') AS renting,
+       count(*) FILTER (WHERE is_returning = 'OUI') AS returning,
+       count(*) FILTER (WHERE is_installed = 'OUI') * 1.0 / count(*) AS installed_share
+FROM paris_first GROUP BY snapshot_date
+UNION ALL
+SELECT 'nantes', snapshot_date, count(*), count(*) FILTER (WHERE status = 'OPEN'),
+       count(*) FILTER (WHERE status = 'OPEN'), count(*) FILTER (WHERE status = 'OPEN'),
+       count(*) FILTER (WHERE status = 'OPEN') * 1.0 / count(*)
+FROM nantes_first GROUP BY snapshot_date
+"""
+
+
+def commune_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid register day: communes and inhabitants of the register, and those with a station that day.
+
+    A commune is served on a day when a station row of that day carries its
+    code; days without any station document count nothing as served.
+    """
+    cities = core.consolidated_cities(spark, root)
+    served = (
+        core.station_days(spark, root, columns=["created_date", "city_code"])
+        .where(F.col("city_code").isNotNull())
+        .select(F.col("created_date").alias("_d"), F.col("city_code").alias("_c"))
+        .distinct()
+    )
+    marked = cities.join(
+        served, (F.col("created_date") == F.col("_d")) & (F.col("id") == F.col("_c")), "left"
+    ).withColumn("_served", F.col("_c").isNotNull())
+    return marked.groupBy(F.col("created_date").alias("snapshot_date")).agg(
+        F.count(F.lit(1)).alias("communes"),
+        F.count_if("_served").alias("served_communes"),
+        F.sum("nb_inhabitants").alias("population"),
+        F.coalesce(F.sum(F.when(F.col("_served"), F.col("nb_inhabitants"))), F.lit(0)).alias("served_population"),
+    )
+
+
+COMMUNE_COVERAGE_SQL = f"""
+WITH {CORE_CTES},
+served AS (SELECT DISTINCT created_date, city_code FROM station_days WHERE city_code IS NOT NULL)
+SELECT c.created_date AS snapshot_date, count(*) AS communes, count(s.city_code) AS served_communes,
+       CAST(sum(c.nb_inhabitants) AS BIGINT) AS population,
+       CAST(coalesce(sum(c.nb_inhabitants) FILTER (WHERE s.city_code IS NOT NULL), 0) AS BIGINT) AS served_population
+FROM cities c LEFT JOIN served s ON s.created_date = c.created_date AND s.city_code = c.id
+GROUP BY c.created_date
+"""
