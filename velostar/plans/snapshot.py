@@ -28,7 +28,6 @@ from velostar.functions.dates import statement_date
 from velostar.networks import COMMUNES_FEED, LOCATIONS_FEED, NANTES_FEED, PARIS_FEED
 from velostar.operators.dedup import first_per_key
 from velostar.operators.ids import consecutive_ids, positional_ids
-from velostar.operators.joins import broadcast_if_small
 from velostar.operators.relational import union_networks
 from velostar.operators.validity import keep_valid_days
 from velostar.plans.reports import DEFAULT_CITY_NAMES
@@ -299,7 +298,7 @@ def snapshot_dims_after_daily_runs(spark: SparkSession, root: str) -> DataFrame:
     dim_station = stations.groupBy("id").agg(
         F.max_by(F.struct("code", "name", "address", "longitude", "latitude", "status", "capacitty"), "created_date").alias("a")
     )
-    cities = broadcast_if_small(snapshot_cities(spark, root))
+    cities = snapshot_cities(spark, root)
     dim_city = cities.groupBy("id").agg(F.max_by(F.struct("name", "nb_inhabitants"), "created_date").alias("a"))
     return dim_station.select(
         F.lit("dim_station").alias("table_name"),

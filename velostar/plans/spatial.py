@@ -81,8 +81,12 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
             F.col("longitude").cast("double").alias("lon"),
         )
     )
-    queries = with_xyz(readings.where(F.col("bikes") == 0), "lat", "lon").select(
-        "station_id", "created_date", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
+    empty = readings.where(F.col("bikes") == 0)
+    # The answer depends only on the day and the position: each distinct
+    # (day, position) is solved once, so many empty readings at one spot
+    # cost one search.
+    queries = with_xyz(empty.select("created_date", "lat", "lon").distinct(), "lat", "lon").select(
+        "created_date", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
         F.col("_x").alias("q_x"), F.col("_y").alias("q_y"), F.col("_z").alias("q_z"),
     )
     # Candidates at one position: only the smallest id can win a tie there.
@@ -100,10 +104,10 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("_y", F.col("q_y"))
             .withColumn("_z", F.col("q_z"))
             .select(
-                "station_id", "created_date", "q_lat", "q_lon", "q_x", "q_y", "q_z",
+                "created_date", "q_lat", "q_lon", "q_x", "q_y", "q_z",
                 F.explode(neighbour_keys(side)).alias("_n"),
             )
-            .select("station_id", "created_date", "q_lat", "q_lon", "q_x", "q_y", "q_z", "_n.*")
+            .select("created_date", "q_lat", "q_lon", "q_x", "q_y", "q_z", "_n.*")
         )
         c = candidates.select(
             F.col("created_date").alias("c_date"), "cand", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
@@ -114,7 +118,7 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
             (F.col("created_date") == F.col("c_date"))
             & (F.col("_nx") == F.col("_cx")) & (F.col("_ny") == F.col("_cy")) & (F.col("_nz") == F.col("_cz")),
         )
-        best = pairs.groupBy("station_id", "created_date").agg(
+        best = pairs.groupBy("created_date", "q_lat", "q_lon").agg(
             F.min(
                 F.struct(
                     haversine_m(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon")).alias("distance_m"),
@@ -122,16 +126,23 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
                     chord("q", "c").alias("chord"),
                 )
             ).alias("_b")
-        ).select("station_id", "created_date", "_b.*")
-        done = best.where(F.col("chord") <= F.lit(side)).select("station_id", "created_date", "nearest_id", "distance_m").checkpoint()
+        ).select("created_date", "q_lat", "q_lon", "_b.*")
+        done = best.where(F.col("chord") <= F.lit(side)).select(
+            "created_date", "q_lat", "q_lon", "nearest_id", "distance_m"
+        ).checkpoint()
         settled.append(done)
-        pending = pending.join(done.select("station_id", "created_date"), ["station_id", "created_date"], "left_anti").checkpoint()
+        pending = pending.join(
+            done.select("created_date", "q_lat", "q_lon"), ["created_date", "q_lat", "q_lon"], "left_anti"
+        ).checkpoint()
         if pending.isEmpty():
             break
-    out = settled[0]
+    solved = settled[0]
     for s in settled[1:]:
-        out = out.unionByName(s)
-    return out
+        solved = solved.unionByName(s)
+    positions = empty.select("station_id", "created_date", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
+    return positions.join(solved, ["created_date", "q_lat", "q_lon"], "inner").select(
+        "station_id", "created_date", "nearest_id", "distance_m"
+    )
 
 
 NEAREST_ALTERNATIVE_STATION_SQL = f"""
