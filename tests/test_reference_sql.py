@@ -72,6 +72,11 @@ CASES = {
     "top_stations_per_city": (analytics.top_stations_per_city, analytics.TOP_STATIONS_PER_CITY_SQL),
     "station_status_by_day": (analytics.station_status_by_day, analytics.STATION_STATUS_BY_DAY_SQL),
     "commune_coverage": (analytics.commune_coverage, analytics.COMMUNE_COVERAGE_SQL),
+    "station_turnover_by_city_day": (
+        analytics.station_turnover_by_city_day,
+        analytics.STATION_TURNOVER_BY_CITY_DAY_SQL,
+    ),
+    "network_data_freshness": (analytics.network_data_freshness, analytics.NETWORK_DATA_FRESHNESS_SQL),
     "station_attribute_history": (versions.station_attribute_history, versions.STATION_ATTRIBUTE_HISTORY_SQL),
     "commune_population_history": (versions.commune_population_history, versions.COMMUNE_POPULATION_HISTORY_SQL),
     "commune_register_changes": (versions.commune_register_changes, versions.COMMUNE_REGISTER_CHANGES_SQL),

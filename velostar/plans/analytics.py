@@ -594,3 +594,69 @@ SELECT c.created_date AS snapshot_date, count(*) AS communes, count(s.city_code)
 FROM cities c LEFT JOIN served s ON s.created_date = c.created_date AND s.city_code = c.id
 GROUP BY c.created_date
 """
+
+
+def station_turnover_by_city_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day: the sum of absolute bike changes since the previous calendar day, a usage proxy.
+
+    Only fact readings whose station also reported the day before count;
+    ``stations`` is how many did.
+    """
+    fact = core.fact_station_statement(spark, root).select("station_id", "city_id", "created_date", "bicycle_available")
+    w = Window.partitionBy("station_id").orderBy("created_date")
+    with_prev = fact.select(
+        "city_id",
+        "created_date",
+        F.lag("created_date").over(w).alias("_prev_date"),
+        (F.col("bicycle_available") - F.lag("bicycle_available").over(w)).alias("_change"),
+    )
+    compared = with_prev.where(
+        (F.col("_prev_date") == F.date_sub("created_date", 1)) & F.col("_change").isNotNull()
+    )
+    return compared.groupBy("city_id", "created_date").agg(
+        F.count(F.lit(1)).alias("stations"), F.sum(F.abs("_change")).alias("turnover")
+    )
+
+
+STATION_TURNOVER_BY_CITY_DAY_SQL = f"""
+WITH {CORE_CTES},
+c AS (SELECT city_id, created_date,
+             lag(created_date) OVER (PARTITION BY station_id ORDER BY created_date) AS prev_date,
+             bicycle_available - lag(bicycle_available) OVER (PARTITION BY station_id ORDER BY created_date) AS change
+      FROM fact)
+SELECT city_id, created_date, count(*) AS stations, CAST(sum(abs(change)) AS BIGINT) AS turnover
+FROM c WHERE prev_date = created_date - 1 AND change IS NOT NULL GROUP BY city_id, created_date
+"""
+
+
+def network_data_freshness(spark: SparkSession, root: str, stale_days: int = 2) -> DataFrame:
+    """Per network and valid day: how old the stations' last updates are, in days.
+
+    Over each station's first record with an update time: ``readings``,
+    the median and largest lag (document day minus the update's UTC date)
+    and the share of readings at least ``stale_days`` old.
+    """
+    days = core.station_days(spark, root, columns=["network", "created_date", "last_statement_date"]).where(
+        F.col("last_statement_date").isNotNull()
+    )
+    lag = F.datediff("created_date", "last_statement_date")
+    return (
+        days.select("network", F.col("created_date").alias("snapshot_date"), lag.alias("_lag"))
+        .groupBy("network", "snapshot_date")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.percentile("_lag", 0.5).alias("median_lag_days"),
+            F.max("_lag").alias("max_lag_days"),
+            F.avg((F.col("_lag") >= stale_days).cast("double")).alias("stale_share"),
+        )
+    )
+
+
+NETWORK_DATA_FRESHNESS_SQL = f"""
+WITH {CORE_CTES}
+SELECT network, created_date AS snapshot_date, count(*) AS readings,
+       quantile_cont(created_date - last_statement_date, 0.5) AS median_lag_days,
+       max(created_date - last_statement_date) AS max_lag_days,
+       avg(CASE WHEN created_date - last_statement_date >= 2 THEN 1.0 ELSE 0.0 END) AS stale_share
+FROM station_days WHERE last_statement_date IS NOT NULL GROUP BY network, created_date
+"""
