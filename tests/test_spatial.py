@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck_views
 from velostar.functions.geo import EARTH_RADIUS_M
