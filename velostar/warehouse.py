@@ -135,3 +135,10 @@ def create_tables(spark: SparkSession, warehouse: str, tables, reset: bool) -> N
         if table.partition_by:
             writer = writer.partitionBy(table.partition_by)
         writer.parquet(table_path(warehouse, table))
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) when it does not exist yet."""
+    fs, target = _fs(spark, path)
+    if not fs.exists(target):
+        fs.mkdirs(target)
