@@ -316,12 +316,18 @@ def newest_station_date(spark: SparkSession, root: str) -> dt.date | None:
 def newest_fact_date(spark: SparkSession, root: str) -> dt.date | None:
     """The newest day holding fact rows.
 
-    Valid days are tried newest first, each with a one-day plan whose date
-    filter reaches the scans, so the usual answer costs one day of work.
+    Valid days are searched newest first in batches of 1, 2, 4, ... days;
+    each batch is one plan whose date filter reaches the scans.  The usual
+    answer costs one day of work, and any answer at most log2(days) plans.
     """
-    for day in valid_station_days(spark, root):
-        if not fact_rows(spark, root, [day]).isEmpty():
-            return day
+    days = valid_station_days(spark, root)
+    start, size = 0, 1
+    while start < len(days):
+        batch = days[start : start + size]
+        newest = fact_rows(spark, root, batch).agg(F.max("created_date")).first()[0]
+        if newest is not None:
+            return newest
+        start, size = start + size, size * 2
     return None
 
 
