@@ -77,6 +77,8 @@ CASES = {
         analytics.STATION_TURNOVER_BY_CITY_DAY_SQL,
     ),
     "network_data_freshness": (analytics.network_data_freshness, analytics.NETWORK_DATA_FRESHNESS_SQL),
+    "station_rebalancing_needs": (analytics.station_rebalancing_needs, analytics.STATION_REBALANCING_NEEDS_SQL),
+    "commune_station_density": (analytics.commune_station_density, analytics.COMMUNE_STATION_DENSITY_SQL),
     "station_attribute_history": (versions.station_attribute_history, versions.STATION_ATTRIBUTE_HISTORY_SQL),
     "commune_population_history": (versions.commune_population_history, versions.COMMUNE_POPULATION_HISTORY_SQL),
     "commune_register_changes": (versions.commune_register_changes, versions.COMMUNE_REGISTER_CHANGES_SQL),

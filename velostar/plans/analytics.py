@@ -660,3 +660,82 @@ SELECT network, created_date AS snapshot_date, count(*) AS readings,
        avg(CASE WHEN created_date - last_statement_date >= 2 THEN 1.0 ELSE 0.0 END) AS stale_share
 FROM station_days WHERE last_statement_date IS NOT NULL GROUP BY network, created_date
 """
+
+
+def station_rebalancing_needs(spark: SparkSession, root: str, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Per city and day: nearly empty and nearly full stations, and the bikes to move to half-fill them.
+
+    Over fact readings with bikes and a positive capacity: ``low_stations``
+    below ``low`` occupancy and ``bikes_to_add`` to reach half the capacity
+    (rounded down), ``high_stations`` above ``high`` and ``bikes_to_remove``
+    to come down to it.
+    """
+    rows = core.attach_known_city(
+        core.station_days(spark, root, columns=["id", "city_code", "created_date", "bicycle_available", "capacitty"]),
+        core.commune_first_seen(spark, root),
+    ).where(F.col("bicycle_available").isNotNull() & (F.col("capacitty") > 0))
+    occupancy = F.col("bicycle_available") / F.col("capacitty")
+    half = F.floor(F.col("capacitty") / 2)
+    is_low, is_high = occupancy < low, occupancy > high
+    return (
+        rows.groupBy(F.col("city_code").alias("city_id"), "created_date")
+        .agg(
+            F.count_if(is_low).alias("low_stations"),
+            F.coalesce(F.sum(F.when(is_low, half - F.col("bicycle_available"))), F.lit(0)).cast("bigint").alias("bikes_to_add"),
+            F.count_if(is_high).alias("high_stations"),
+            F.coalesce(F.sum(F.when(is_high, F.col("bicycle_available") - half)), F.lit(0)).cast("bigint").alias("bikes_to_remove"),
+        )
+        .where((F.col("low_stations") > 0) | (F.col("high_stations") > 0))
+    )
+
+
+STATION_REBALANCING_NEEDS_SQL = f"""
+WITH {CORE_CTES},
+r AS (SELECT city_id, created_date, bicycle_available AS b, capacitty AS c, floor(capacitty / 2) AS half,
+             bicycle_available * 1.0 / capacitty AS occ
+      FROM fact_rows WHERE bicycle_available IS NOT NULL AND capacitty > 0)
+SELECT city_id, created_date,
+       count(*) FILTER (WHERE occ < 0.1) AS low_stations,
+       CAST(coalesce(sum(half - b) FILTER (WHERE occ < 0.1), 0) AS BIGINT) AS bikes_to_add,
+       count(*) FILTER (WHERE occ > 0.9) AS high_stations,
+       CAST(coalesce(sum(b - half) FILTER (WHERE occ > 0.9), 0) AS BIGINT) AS bikes_to_remove
+FROM r GROUP BY city_id, created_date
+HAVING count(*) FILTER (WHERE occ < 0.1) > 0 OR count(*) FILTER (WHERE occ > 0.9) > 0
+"""
+
+
+def commune_station_density(spark: SparkSession, root: str) -> DataFrame:
+    """Per commune on the newest loaded day: stations and docks per 10,000 inhabitants.
+
+    Stations are the day's consolidated station rows of both networks;
+    the population is the city dimension's, and communes without a
+    positive population are left out.
+    """
+    day = core.newest_station_date(spark, root)
+    stations = core.on_day(core.station_days(spark, root, [day] if day else [], columns=["city_code", "created_date", "capacitty"]), day)
+    per_commune = (
+        stations.where(F.col("city_code").isNotNull())
+        .groupBy(F.col("city_code").alias("city_id"))
+        .agg(F.count(F.lit(1)).alias("stations"), F.coalesce(F.sum("capacitty"), F.lit(0)).alias("docks"))
+    )
+    dim = core.dim_city(spark, root).where(F.col("nb_inhabitants") > 0).select(F.col("id").alias("city_id"), "name", "nb_inhabitants")
+    return per_commune.join(dim, "city_id").select(
+        "city_id",
+        "name",
+        "nb_inhabitants",
+        "stations",
+        "docks",
+        (F.lit(10_000.0) * F.col("stations") / F.col("nb_inhabitants")).alias("stations_per_10k"),
+        (F.lit(10_000.0) * F.col("docks") / F.col("nb_inhabitants")).alias("docks_per_10k"),
+    )
+
+
+COMMUNE_STATION_DENSITY_SQL = f"""
+WITH {CORE_CTES},
+s AS (SELECT city_code AS city_id, count(*) AS stations, CAST(coalesce(sum(capacitty), 0) AS BIGINT) AS docks
+      FROM station_days WHERE created_date = (SELECT d FROM newest_station_day) AND city_code IS NOT NULL
+      GROUP BY city_code)
+SELECT s.city_id, d.name, d.nb_inhabitants, s.stations, s.docks,
+       10000.0 * s.stations / d.nb_inhabitants AS stations_per_10k, 10000.0 * s.docks / d.nb_inhabitants AS docks_per_10k
+FROM s JOIN dim_city d ON d.id = s.city_id WHERE d.nb_inhabitants > 0
+"""
