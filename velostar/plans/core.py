@@ -10,9 +10,11 @@
 * **dimensions**: the newest row per key, and **the fact**: readings whose
   station lies in a commune already present in a valid register.
 
-Station ids are stable: ``<network>-<code>``.  Everything is a lazy plan:
-shuffles are keyed by (day, code), which has no hot key; the only broadcast
-sides are per-day flags and per-commune tables.
+Station ids are stable: ``<network>-<code>``.  Plans are lazy, except the
+newest-day helpers, which first look up the list of valid days (one row per
+day) so the chosen day becomes a literal the scans can push down.  Shuffles
+are keyed by (day, code), which has no hot key; the only broadcast sides are
+per-day flags and per-commune tables.
 """
 
 from __future__ import annotations
