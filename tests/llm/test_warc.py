@@ -2,6 +2,9 @@ import base64
 import gzip
 import hashlib
 
+import numpy as np
+import pandas as pd
+
 from velostar.llm import warc
 
 # Made-up pages; some hold the start of a record, or a whole one, inside.
@@ -56,3 +59,18 @@ def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "a"))
     assert warc.read_archives(spark, str(tmp_path / "a")).collect() == []
+
+
+def test_chain_of_many_links():
+    rng = np.random.default_rng(4)
+    start = np.sort(rng.choice(np.arange(1, 100_000), 5000, replace=False))
+    start = np.concatenate([[0], start])
+    after = np.array([rng.choice([*start[i + 1 : i + 4], s + 1]) for i, s in enumerate(start)])
+    follow, at, want = dict(zip(start, after, strict=True)), 0, []
+    while at in follow:
+        want.append(at)
+        at = follow[at]
+    links = pd.DataFrame({"file": "f", "start": start, "next": after}).sample(frac=1, random_state=1)
+    assert sorted(warc._on_chain(links)["start"]) == want
+    links = pd.DataFrame({"file": "f", "start": start, "next": np.append(start[1:], 100_001)})
+    assert sorted(warc._on_chain(links)["start"]) == start.tolist()
