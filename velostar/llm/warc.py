@@ -4,14 +4,16 @@ A payload may itself hold the text that starts a record, so a reader that cuts
 a file at every such text finds records that are not there.  Here every cut is
 only a candidate.  Its header says where the next record must start, which
 gives a link from candidate to successor.  Following the links from the start
-of the file reaches exactly the true records; the doubling of links ("pointer
-jumping") does this for all files at once in a logarithmic number of joins.
+of the file reaches exactly the true records; doubling the links ("pointer
+jumping") takes a number of steps that is the logarithm of a file's records.
 """
 
 from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,17 +147,28 @@ def _candidates(segments: DataFrame) -> DataFrame:
     )
 
 
+def _on_chain(links: pd.DataFrame) -> pd.DataFrame:
+    """The links of one file that are on the chain from offset 0, by doubling all links until nothing is new."""
+    start, after = links["start"].to_numpy(), links["next"].to_numpy()
+    order = np.argsort(start)
+    start, after = start[order], after[order]
+    end = len(start)
+    to = np.searchsorted(start, after)
+    to[(to == end) | (np.append(start, -1)[to] != after) | (after <= start)] = end
+    # The last place stands for leaving the file.
+    to, reached = np.append(to, end), np.append(start == 0, True)
+    while not reached[to[reached]].all():
+        reached[to[reached]] = True
+        to = to[to]
+    return pd.DataFrame({"file": links["file"].iloc[0], "start": start[reached[:-1]]})
+
+
 def reachable(links: DataFrame) -> DataFrame:
-    """``(file, start)`` of the links ``(file, start, next)`` that are on the chain from start 0 of their file."""
-    hops = links.select("file", "start", "next").where("next > start")
-    reached, size = links.where("start = 0").select("file", "start").distinct().checkpoint(), -1
-    while (now := reached.count()) != size:
-        size = now
-        further = reached.join(hops, ["file", "start"]).select("file", F.col("next").alias("start"))
-        reached = reached.union(further.join(links.select("file", "start"), ["file", "start"])).distinct().checkpoint()
-        onward = hops.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
-        hops = hops.join(onward, ["file", "next"]).select("file", "start", F.col("after").alias("next")).checkpoint()
-    return reached
+    """``(file, start)`` of the links ``(file, start, next)`` that are on the chain from start 0 of their file.
+
+    A task takes the links of one archive, 16 bytes for each candidate.
+    """
+    return links.groupBy("file").applyInPandas(_on_chain, "file string, start long")
 
 
 def _torn_payloads(spark: SparkSession, folder: str, torn: DataFrame) -> DataFrame:
