@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -53,12 +54,22 @@ def test_daily_loads_equal_one_load_and_reloads_are_idempotent(spark, tmp_path_f
     assert table_rows(spark, daily) == expected
 
 
-def test_resume_after_stops_equals_uninterrupted(spark, tmp_path_factory):
+def test_resume_after_stops_equals_uninterrupted(spark, tmp_path_factory, monkeypatch):
     root = data_dir("odd")
     whole = fresh(tmp_path_factory, "whole")
     loads.history_load(spark, root, whole, FIRST, LAST)
     resumed = fresh(tmp_path_factory, "resumed")
-    loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2, max_batches=1)
+    load_dates = loads.load_dates
+
+    def stopped(*args):
+        if loads.committed_dates(spark, resumed):
+            raise InterruptedError
+        return load_dates(*args)
+
+    monkeypatch.setattr(loads, "load_dates", stopped)
+    with pytest.raises(InterruptedError):
+        loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
+    monkeypatch.undo()
     assert loads.committed_dates(spark, resumed) == {FIRST, FIRST + dt.timedelta(days=1)}
     # A stop inside the next batch: rows of an uncommitted date were published, not committed.
     partial = loads.read_published(spark, whole, FACT_STATION_STATEMENT).where(F.col("created_date") == LAST).limit(3)

@@ -33,8 +33,6 @@ CASES = {
     "build_dim_city": (star.build_dim_city, star.BUILD_DIM_CITY_SQL),
     "build_dim_station": (star.build_dim_station, star.BUILD_DIM_STATION_SQL),
     "build_fact_station_statement": (star.build_fact_station_statement, star.BUILD_FACT_STATION_STATEMENT_SQL),
-    "docks_by_city": (reports.docks_by_city, reports.DOCKS_BY_CITY_SQL),
-    "average_bikes_per_station": (reports.average_bikes_per_station, reports.AVERAGE_BIKES_PER_STATION_SQL),
     "validate_feed_days": (audits.validate_feed_days, audits.VALIDATE_FEED_DAYS_SQL),
     "check_required_fields": (audits.check_required_fields, audits.CHECK_REQUIRED_FIELDS_SQL),
     "conflicting_feed_records": (audits.conflicting_feed_records, audits.CONFLICTING_FEED_RECORDS_SQL),

@@ -36,9 +36,10 @@ def test_read_json_documents_keeps_order_and_marks_bad_payloads(spark, tmp_path)
         ("2024-11-20", 1, "9020"),
         ("2024-11-20", 2, "16107"),
         ("2024-11-21", 0, None),
+        ("2024-11-22", 0, None),
     ]
-    # The error payload is one record without any field, as landed error documents are.
-    assert all(v is None for k, v in rows[3].asDict().items() if k not in ("snapshot_date", "pos"))
+    # An error payload or page is one record without any field, as landed error documents are.
+    assert all(v is None for r in rows[3:] for k, v in r.asDict().items() if k not in ("snapshot_date", "pos"))
     assert rows[0].coordonnees_geo.lon == 2.25 and rows[1].coordonnees_geo is None
 
 

@@ -14,20 +14,21 @@ from velostar.networks import PARIS_FEED
 from velostar.plans import core
 from velostar.sources.feeds import read_feed
 
-# log2 of the HLL sketch's register count: relative standard error ~1.04/sqrt(2^12) = 1.6%,
-# and small sets are held as exact coupon lists.
-HLL_LG_K = 12
 # Rank accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_stations_per_city_day(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct reporting stations per commune and day (HLL sketch per group)."""
-    stations = core.consolidated_stations(spark, root).where(F.col("city_code").isNotNull())
+def approx_distinct_stations_per_city_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting stations per commune and day.
+
+    Consolidated rows are unique per station and day, so a plain count is
+    exact, and cheaper than a sketch.
+    """
+    days = core.station_days(spark, root, columns=["id", "city_code", "created_date"])
     return (
-        stations.groupBy("city_code", "created_date")
-        .agg(F.hll_sketch_agg("id", lg_k).alias("_sketch"))
-        .select("city_code", "created_date", F.hll_sketch_estimate("_sketch").cast("double").alias("stations_approx"))
+        days.where(F.col("city_code").isNotNull())
+        .groupBy("city_code", "created_date")
+        .agg(F.count("*").cast("double").alias("stations_approx"))
     )
 
 

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.functions.dates import iso_instant, utc_date, written_date
 from velostar.networks import COMMUNES_FEED, FEEDS, LOCATIONS_FEED, NANTES, NANTES_FEED, PARIS, PARIS_FEED, Feed
 from velostar.operators.dedup import first_per_key
-from velostar.operators.joins import broadcast_if_small
 from velostar.operators.validity import day_checks, valid_days
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
@@ -150,7 +149,7 @@ CONFLICTING_FEED_RECORDS_SQL = (
 def orphan_city_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings the fact leaves out: their station's commune is null or not yet registered."""
     days = core.station_days(spark, root, columns=["id", "created_date", "city_code"])
-    first_seen = broadcast_if_small(core.commune_first_seen(spark, root))
+    first_seen = core.commune_first_seen(spark, root)
     known = (F.col("city_code") == F.col("_city")) & (F.col("_first") <= F.col("created_date"))
     fs = first_seen.select(F.col("id").alias("_city"), F.col("first_date").alias("_first"))
     return days.join(fs, known, "left_anti").select(F.col("id").alias("station_id"), "created_date", "city_code")
@@ -302,6 +301,11 @@ WHERE update_text IS NOT NULL AND CAST(split_part(update_text, 'T', 1) AS DATE)
 """
 
 
+def _plain(address: Column) -> Column:
+    """Lower case, without white space of any kind at either end."""
+    return F.lower(F.regexp_replace(address, r"(?U)^\s+|\s+$", ""))
+
+
 def unlocated_nantes_stations(spark: SparkSession, root: str) -> DataFrame:
     """Nantes station-days whose address matches no address-list entry that day.
 
@@ -318,12 +322,12 @@ def unlocated_nantes_stations(spark: SparkSession, root: str) -> DataFrame:
     )
     norm = (
         loc.where(F.col("localisation").isNotNull())
-        .select(F.col("snapshot_date").alias("_d"), F.lower(F.trim("localisation")).alias("_n"))
+        .select(F.col("snapshot_date").alias("_d"), _plain(F.col("localisation")).alias("_n"))
         .distinct()
     )
     near = unmatched.join(
         norm,
-        (F.col("snapshot_date") == F.col("_d")) & (F.lower(F.trim("address")) == F.col("_n")),
+        (F.col("snapshot_date") == F.col("_d")) & (_plain(F.col("address")) == F.col("_n")),
         "left",
     )
     return near.select(
@@ -334,12 +338,13 @@ def unlocated_nantes_stations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-UNLOCATED_NANTES_STATIONS_SQL = f"""
+UNLOCATED_NANTES_STATIONS_SQL = rf"""
 WITH {CORE_CTES}
 SELECT 'nantes-' || n.number AS station_id, n.snapshot_date AS created_date, n.address,
        (n.address IS NOT NULL AND EXISTS (
           SELECT 1 FROM station_locations l WHERE l.snapshot_date = n.snapshot_date
-            AND lower(trim(l.localisation)) = lower(trim(n.address)))) AS near_match
+            AND lower(regexp_replace(l.localisation, '^\s+|\s+$', '', 'g'))
+                = lower(regexp_replace(n.address, '^\s+|\s+$', '', 'g')))) AS near_match
 FROM nantes_first n
 WHERE NOT EXISTS (SELECT 1 FROM station_locations l WHERE l.snapshot_date = n.snapshot_date
                   AND l.localisation IS NOT DISTINCT FROM n.address)

@@ -8,8 +8,6 @@ folder under the shared checkpoint folder) and return the stored rows.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 from velostar.schemas import CONSOLIDATE_CITY, CONSOLIDATE_STATION, CONSOLIDATE_STATION_STATEMENT
 from velostar.sources.feeds import read_feed
-from velostar.warehouse import stored
-
-log = logging.getLogger(__name__)
+from velostar.warehouse import merged_dates, stored
 
 
 def consolidate_cities(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -68,7 +64,7 @@ WHERE rn = 1
 
 def consolidate_paris_stations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Paris station rows: id ``paris-<code>``, null address, status from ``is_installed``."""
-    return stored(spark, core.consolidated_stations(spark, root, networks=[PARIS]), CONSOLIDATE_STATION, warehouse)
+    return merged_dates(spark, core.consolidated_stations(spark, root, networks=[PARIS]), CONSOLIDATE_STATION, ["id", "created_date"], warehouse)
 
 
 _STATION_SELECT = """
@@ -81,7 +77,7 @@ CONSOLIDATE_PARIS_STATIONS_SQL = f"WITH {CORE_CTES} {_STATION_SELECT} WHERE netw
 
 def consolidate_nantes_stations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Nantes station rows with their commune found by exact address (null matches null)."""
-    return stored(spark, core.consolidated_stations(spark, root, networks=[NANTES]), CONSOLIDATE_STATION, warehouse)
+    return merged_dates(spark, core.consolidated_stations(spark, root, networks=[NANTES]), CONSOLIDATE_STATION, ["id", "created_date"], warehouse)
 
 
 CONSOLIDATE_NANTES_STATIONS_SQL = f"WITH {CORE_CTES} {_STATION_SELECT} WHERE network = 'nantes'"
@@ -90,12 +86,7 @@ CONSOLIDATE_NANTES_STATIONS_SQL = f"WITH {CORE_CTES} {_STATION_SELECT} WHERE net
 def _statements(spark: SparkSession, root: str, network, warehouse: str | None) -> DataFrame:
     days = core.station_days(spark, root, networks=[network], columns=["id", *core.STATEMENT_COLUMNS[1:]])
     readings = days.select(F.col("id").alias("station_id"), *core.STATEMENT_COLUMNS[1:])
-    out = stored(spark, readings, CONSOLIDATE_STATION_STATEMENT, warehouse)
-    # Audit of readings without a station id, counted on the stored rows.
-    unmatched = out.where(F.col("station_id").isNull()).count()
-    if unmatched:
-        log.warning("%s: %d readings without a station id", network.name, unmatched)
-    return out
+    return merged_dates(spark, readings, CONSOLIDATE_STATION_STATEMENT, ["station_id", "created_date"], warehouse)
 
 
 def consolidate_paris_statements(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

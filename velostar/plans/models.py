@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostar.plans import analytics, core
@@ -116,42 +116,45 @@ def forecast_city_bikes(
     spark: SparkSession,
     root: str,
     horizon_days: int = 7,
-    season_weeks: int = 4,
-    level_days: int = 7,
+    season_half_life: float = 14,
+    level_half_life: float = 4,
     until: dt.date | None = None,
 ) -> DataFrame:
     """Each city's total bikes for each of the next ``horizon_days`` days after the last loaded day.
 
-    forecast(t) = mean of the city's totals on t's weekday over the last
-    ``season_weeks`` weeks, times the ratio of the city's mean over the last
-    ``level_days`` days to its mean over the whole season window; a city
-    without a same-weekday total falls back to its recent mean.  ``until``
-    forecasts from the history up to that day instead of all of it.
+    All days of a city count, with a weight that halves every
+    ``season_half_life`` days before the city's own last day, so a city that
+    fell silent has a forecast too.  forecast(t) = weighted mean of the city's
+    totals on t's weekday, times the ratio of its level (a mean whose weights
+    halve every ``level_half_life`` days) to its weighted mean; a city without a
+    same-weekday total gets its level.  ``until`` forecasts from the history
+    up to that day instead of all of it.
     """
     daily = analytics.city_daily_availability(spark, root).where(F.col("bikes").isNotNull()).select(
         "city_id", "created_date", F.col("bikes").cast("double").alias("bikes")
     )
     if until is not None:
         daily = daily.where(F.col("created_date") <= F.lit(until))
-    last = daily.agg(F.max("created_date")).scalar()
-    season_start = F.date_sub(last, 7 * season_weeks - 1)
-    level_start = F.date_sub(last, level_days - 1)
-    recent = daily.where(F.col("created_date") >= season_start)
-    level = recent.groupBy("city_id").agg(
-        F.avg("bikes").alias("_season_mean"),
-        F.avg(F.when(F.col("created_date") >= level_start, F.col("bikes"))).alias("_level_mean"),
-    )
-    by_weekday = recent.groupBy("city_id", F.weekday("created_date").alias("_dow")).agg(F.avg("bikes").alias("_dow_mean"))
+    daily = daily.checkpoint()
+    last = daily.agg(F.max("created_date")).first()[0]
+    age = F.date_diff("_last", "created_date")
+
+    def mean(half_life: float) -> Column:
+        weight = F.pow(F.lit(0.5), age / half_life)
+        return F.sum(weight * F.col("bikes")) / F.sum(weight)
+
+    aged = daily.join(daily.groupBy("city_id").agg(F.max("created_date").alias("_last")), "city_id")
+    level = aged.groupBy("city_id").agg(mean(season_half_life).alias("_season"), mean(level_half_life).alias("_level"))
+    by_weekday = aged.groupBy("city_id", F.weekday("created_date").alias("_dow")).agg(mean(season_half_life).alias("_same_day"))
     # Each city's forecast days, generated in place from the horizon.
-    grid = level.select(
-        "*", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("forecast_date")
-    ).withColumn("_dow", F.weekday("forecast_date"))
-    joined = grid.join(by_weekday, ["city_id", "_dow"], "left")
-    ratio = F.when(F.col("_season_mean") > 0, F.coalesce(F.col("_level_mean"), F.col("_season_mean")) / F.col("_season_mean")).otherwise(
-        F.lit(1.0)
+    first_day = F.lit(last).cast("date")
+    days = F.sequence(F.date_add(first_day, 1), F.date_add(first_day, horizon_days))
+    grid = level.select("*", F.explode(days).alias("forecast_date")).withColumn("_dow", F.weekday("forecast_date"))
+    ratio = F.when(F.col("_season") > 0, F.col("_level") / F.col("_season")).otherwise(F.lit(1.0))
+    forecast = F.coalesce(F.col("_same_day") * ratio, F.col("_level"))
+    return grid.join(by_weekday, ["city_id", "_dow"], "left").select(
+        "city_id", "forecast_date", F.round(forecast, 3).alias("bikes_forecast")
     )
-    forecast = F.coalesce(F.col("_dow_mean") * ratio, F.col("_level_mean"), F.col("_season_mean"))
-    return joined.select("city_id", "forecast_date", F.round(forecast, 3).alias("bikes_forecast"))
 
 
 def station_usage_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:

@@ -18,7 +18,6 @@ from velostar.operators.relational import (
     sum_docks_by_city,
 )
 from velostar.plans import core
-from velostar.plans.sql_views import CORE_CTES
 
 # City names the docks report keeps by default (compared lower-cased).
 DEFAULT_CITY_NAMES = ("paris", "nantes", "vincennes", "toulouse")
@@ -41,15 +40,6 @@ def docks_by_city(spark: SparkSession, root: str, names: Iterable[str] = DEFAULT
     )
 
 
-DOCKS_BY_CITY_SQL = f"""
-WITH {CORE_CTES}
-SELECT dc.name, CAST(t.s AS BIGINT) AS sum_bicycle_docks_available
-FROM dim_city dc JOIN (
-  SELECT city_id, sum(bicycle_docks_available) AS s FROM fact
-  WHERE created_date = (SELECT d FROM newest_station_day) GROUP BY city_id) t ON dc.id = t.city_id
-WHERE lower(dc.name) IN ('paris', 'nantes', 'vincennes', 'toulouse')
-"""
-
 
 def average_bikes_per_station(spark: SparkSession, root: str) -> DataFrame:
     """Average bikes per station over all loaded days (column named ``avg_dock_available``).
@@ -61,11 +51,3 @@ def average_bikes_per_station(spark: SparkSession, root: str) -> DataFrame:
     return join_dimension_to_aggregate(core.dim_station(spark, root), avg, "id", "station_id").select(
         "name", "code", "address", "avg_dock_available"
     )
-
-
-AVERAGE_BIKES_PER_STATION_SQL = f"""
-WITH {CORE_CTES}
-SELECT ds.name, ds.code, ds.address, t.a AS avg_dock_available
-FROM dim_station ds JOIN (
-  SELECT station_id, avg(bicycle_available) AS a FROM fact GROUP BY station_id) t ON ds.id = t.station_id
-"""

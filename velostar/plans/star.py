@@ -15,7 +15,7 @@ from velostar.operators.upsert import upsert_by_key
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 from velostar.schemas import DIM_CITY, DIM_STATION, FACT_STATION_STATEMENT
-from velostar.warehouse import new_work_dir, read_table, replace_table, write_table
+from velostar.warehouse import new_work_dir, read_table, replace_table, stored
 
 
 def build_dim_city(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -42,27 +42,21 @@ SELECT id, code, name, address, longitude, latitude, status, capacitty FROM dim_
 
 
 def build_fact_station_statement(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Write the dated fact partitioned by ``created_date`` and check its keys.
+    """Write the dated fact partitioned by ``created_date`` after checking its keys.
 
-    Dimensions are written first; the stored fact must have no null or
-    repeated key and every ``station_id`` and ``city_id`` must exist in its
-    dimension, else the job fails.
+    Both dimensions are upserted first, so earlier rows stay.  The staged fact
+    must have no null or repeated key, and every ``station_id`` and ``city_id``
+    must exist in its dimension, else the job fails and the stored fact stays.
     """
     warehouse = warehouse or new_work_dir(spark, "warehouse")
-    write_table(core.dim_city(spark, root), warehouse, DIM_CITY)
-    write_table(core.dim_station(spark, root), warehouse, DIM_STATION)
-    write_table(core.fact_station_statement(spark, root), warehouse, FACT_STATION_STATEMENT)
-    fact = read_table(spark, warehouse, FACT_STATION_STATEMENT)
-    assert_keys_hold(fact, ["station_id", "created_date"], FACT_STATION_STATEMENT.required, "fact_station_statement")
-    dangling = check_foreign_key(fact, read_table(spark, warehouse, DIM_STATION), "station_id", "id").select(
-        "station_id"
-    ).unionByName(
-        check_foreign_key(fact, read_table(spark, warehouse, DIM_CITY), "city_id", "id").select(
-            F.col("city_id").alias("station_id")
-        )
+    cities, stations = build_dim_city(spark, root, warehouse), build_dim_station(spark, root, warehouse)
+    staged = stored(spark, core.fact_station_statement(spark, root), FACT_STATION_STATEMENT)
+    assert_keys_hold(staged, ["station_id", "created_date"], FACT_STATION_STATEMENT.required, "fact_station_statement")
+    dangling = check_foreign_key(staged, stations, "station_id", "id").select("station_id").unionByName(
+        check_foreign_key(staged, cities, "city_id", "id").select(F.col("city_id").alias("station_id"))
     )
     assert_no_rows(dangling, "fact rows without their station or city")
-    return fact
+    return stored(spark, staged, FACT_STATION_STATEMENT, warehouse)
 
 
 BUILD_FACT_STATION_STATEMENT_SQL = f"WITH {CORE_CTES} SELECT * FROM fact"

@@ -102,9 +102,10 @@ def read_json_documents(spark: SparkSession, root: str, file_name: str, record_s
     ``snapshot_date`` taken from the folder name and ``pos`` the 0-based
     position in the array.  A document is one JSON value, so it is parsed
     by one task; landing it as JSON Lines makes later reads splittable.
-    A single JSON object (an error payload such as ``{"error": "quota"}``)
-    becomes one record whose fields are all null, which the day validation
-    rejects; text that is not JSON (an HTML error page) gives no record.
+    A single JSON object (an error payload such as ``{"error": "quota"}``) and
+    text that is not JSON (an HTML error page) become one record whose fields
+    are all null, which the day validation rejects; only an empty array, a
+    document without records, gives none.
     """
     docs = spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/{file_name}")
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
@@ -112,7 +113,8 @@ def read_json_documents(spark: SparkSession, root: str, file_name: str, record_s
         F.to_date(folder).alias("snapshot_date"),
         F.from_json("value", T.ArrayType(record_schema), {"mode": "PERMISSIVE"}).alias("records"),
     )
-    exploded = parsed.select("snapshot_date", F.posexplode_outer("records").alias("pos", "record"))
-    return exploded.where(F.col("record").isNotNull()).select(
+    unreadable = F.array(F.lit(None).cast(record_schema))
+    records = F.coalesce("records", unreadable)
+    return parsed.select("snapshot_date", F.posexplode(records).alias("pos", "record")).select(
         "snapshot_date", F.col("pos").cast("long").alias("pos"), "record.*"
     )

@@ -85,6 +85,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def merged_dates(
+    spark: SparkSession, df: DataFrame, table: TableDef, keys: list[str], warehouse: str | None = None
+) -> DataFrame:
+    """Upsert ``df`` by ``keys`` into a dated table and return the stored rows of ``df``.
+
+    Rows of the same dates with other keys stay, so jobs that share a table
+    do not remove each other's rows.  Only the dates in ``df`` are rewritten.
+    """
+    warehouse, staging = warehouse or new_work_dir(spark, "warehouse"), new_work_dir(spark, f"staging-{table.name}")
+    df.select(*table.columns).write.parquet(f"{staging}/new")
+    new, old = spark.read.parquet(f"{staging}/new"), read_table(spark, warehouse, table)
+    touched = old.join(new.select(table.partition_by).distinct(), table.partition_by, "left_semi")
+    touched.join(new.select(*keys), keys, "left_anti").unionByName(new).write.parquet(f"{staging}/merged")
+    write_table(spark.read.parquet(f"{staging}/merged"), warehouse, table)
+    return read_table(spark, warehouse, table).join(new.select(*keys), keys, "left_semi").select(*table.columns)
+
+
 def stored(spark: SparkSession, df: DataFrame, table: TableDef, warehouse: str | None = None) -> DataFrame:
     """Write ``df`` as ``table`` in ``warehouse`` (a fresh shared folder if none) and read it back."""
     warehouse = warehouse or new_work_dir(spark, "warehouse")
