@@ -170,8 +170,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     members = connected_components(fingerprint_links(first, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = first.join(members, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
-    # Written once: both sides of the last join are then plain shuffles, which Spark splits where a fingerprint is hot.
+    # Written once: both sides of the two last joins are then plain shuffles, which Spark splits where a group is large.
+    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id")).checkpoint()
     groups = linked.join(smallest, "component").select("fingerprint", "component_id").checkpoint()
     return prints.join(groups, "fingerprint").select("doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
