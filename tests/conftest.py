@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ("paris_feed", "nantes_feed", "station_locations", "communes")
+FEED_TABLES = ("paris_feed", "nantes_feed", "station_locations", "communes", "station_readings")
 
 
 def data_dir(name: str) -> str:
@@ -33,6 +33,8 @@ def duck_views(root: str):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in FEED_TABLES:
+        if not os.path.exists(f"{root}/{t}.parquet"):
+            continue
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

@@ -3,7 +3,17 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_views
-from velostar.plans import analytics, approx, audits, consolidation, reports, snapshot, star, versions
+from velostar.plans import (
+    analytics,
+    approx,
+    audits,
+    consolidation,
+    readings,
+    reconciliation,
+    snapshot,
+    star,
+    versions,
+)
 from velostar.sources import feeds
 
 CASES = {
@@ -92,6 +102,10 @@ CASES = {
         snapshot.nantes_continued_station_ids,
         snapshot.NANTES_CONTINUED_STATION_IDS_SQL,
     ),
+    "station_hourly_profile": (readings.station_hourly_profile, readings.STATION_HOURLY_PROFILE_SQL),
+    "city_rentals_by_hour": (readings.city_rentals_by_hour, readings.CITY_RENTALS_BY_HOUR_SQL),
+    "readings_without_station": (readings.readings_without_station, readings.READINGS_WITHOUT_STATION_SQL),
+    "load_reconciliation": (reconciliation.load_reconciliation, reconciliation.LOAD_RECONCILIATION_SQL),
 }
 
 

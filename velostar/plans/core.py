@@ -95,6 +95,9 @@ def _station_day_fields(network: Network) -> dict[str, tuple[Column, list[str]]]
         "address": (_field(network.address), [network.address] if network.address else []),
         "longitude": (coords.getField("lon").cast("float"), [network.coords]),
         "latitude": (coords.getField("lat").cast("float"), [network.coords]),
+        # As the feed gives them, for distances; the tables store 32 bits.
+        "exact_longitude": (coords.getField("lon"), [network.coords]),
+        "exact_latitude": (coords.getField("lat"), [network.coords]),
         "status": (_field(network.status), [network.status] if network.status else []),
         "created_date": (F.col("snapshot_date"), []),
         "capacitty": (F.col(network.capacity), [network.capacity]),

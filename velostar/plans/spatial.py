@@ -71,14 +71,14 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
     settled exactly, with ties going to the smaller station id.
     """
     readings = (
-        core.station_days(spark, root, columns=["id", "created_date", "bicycle_available", "latitude", "longitude"])
-        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        core.station_days(spark, root, columns=["id", "created_date", "bicycle_available", "exact_latitude", "exact_longitude"])
+        .where("exact_latitude IS NOT NULL AND exact_longitude IS NOT NULL")
         .select(
             F.col("id").alias("station_id"),
             "created_date",
             F.col("bicycle_available").alias("bikes"),
-            F.col("latitude").cast("double").alias("lat"),
-            F.col("longitude").cast("double").alias("lon"),
+            F.col("exact_latitude").alias("lat"),
+            F.col("exact_longitude").alias("lon"),
         )
     )
     empty = readings.where(F.col("bikes") == 0)
@@ -94,7 +94,7 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
         readings.where(F.col("bikes") > 0).groupBy("created_date", "lat", "lon").agg(F.min("station_id").alias("cand")),
         "lat",
         "lon",
-    )
+    ).checkpoint()  # read again at every search level
     pending = queries.checkpoint()
     settled = []
     for side_m in NEAREST_LEVELS_M:
@@ -147,9 +147,12 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
 
 NEAREST_ALTERNATIVE_STATION_SQL = f"""
 WITH {CORE_CTES},
-r AS (SELECT id AS station_id, created_date, bicycle_available AS bikes,
-             CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
-      FROM station_days WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+r AS (SELECT * FROM (
+        SELECT 'paris-' || stationcode AS station_id, snapshot_date AS created_date, numbikesavailable AS bikes,
+               coordonnees_geo.lat AS lat, coordonnees_geo.lon AS lon FROM paris_first
+        UNION ALL
+        SELECT 'nantes-' || number, snapshot_date, available_bikes, position.lat, position.lon FROM nantes_first)
+      WHERE lat IS NOT NULL AND lon IS NOT NULL),
 p AS (SELECT q.station_id, q.created_date, c.station_id AS nearest_id,
              2 * 6371008.8 * asin(least(1.0, sqrt(
                pow(sin((radians(c.lat) - radians(q.lat)) / 2), 2)

@@ -113,6 +113,9 @@ LOCATIONS_FEED_SCHEMA = _schema(
 COMMUNES_FEED_SCHEMA = _schema(
     ("snapshot_date", D), ("pos", L), ("code", S), ("nom", S), ("population", I),
 )
+STATION_READINGS_SCHEMA = _schema(
+    ("snapshot_date", D), ("pos", L), ("network", S), ("code", S), ("reported_at", S), ("bikes", I), ("docks", I),
+)
 FEED_SCHEMAS = {
     "paris_feed": PARIS_FEED_SCHEMA,
     "nantes_feed": NANTES_FEED_SCHEMA,
