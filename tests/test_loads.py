@@ -71,13 +71,11 @@ def test_resume_after_stops_equals_uninterrupted(spark, tmp_path_factory, monkey
         loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
     monkeypatch.undo()
     assert loads.committed_dates(spark, resumed) == {FIRST, FIRST + dt.timedelta(days=1)}
-    # A stop inside the next batch: rows of an uncommitted date were published, not committed.
+    # A stop inside the next batch: rows of a date were written, not committed.
     partial = loads.read_published(spark, whole, FACT_STATION_STATEMENT).where(F.col("created_date") == LAST).limit(3)
     (
-        partial.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("created_date")
-        .parquet(f"{resumed}/fact_station_statement")
+        partial.write.partitionBy("created_date")
+        .parquet(f"{resumed}/history/fact_station_statement/load=stopped")
     )
     assert loads.read_published(spark, resumed, FACT_STATION_STATEMENT).where(F.col("created_date") == LAST).count() == 0
     loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
@@ -85,6 +83,53 @@ def test_resume_after_stops_equals_uninterrupted(spark, tmp_path_factory, monkey
     assert table_rows(spark, resumed) == table_rows(spark, whole)
 
 
+def without_commune(spark, root, out, code, day):
+    """The feeds of ``root`` with one commune missing from one day's register."""
+    for f in FEEDS:
+        rows = read_feed(spark, root, f)
+        if f.feed == "communes":
+            rows = rows.where(~((F.col("code") == code) & (F.col("snapshot_date") == day)))
+        rows.write.parquet(f"{out}/{f.table}.parquet")
+    return out
+
+
+def test_a_register_loaded_late_adds_readings_of_later_days(spark, tmp_path_factory):
+    golden = write_golden(spark, fresh(tmp_path_factory, "g"))
+    city = loads.core.fact_station_statement(spark, golden, [D2]).select("city_id").first()[0]
+    root = without_commune(spark, golden, fresh(tmp_path_factory, "feeds"), city, D2)
+    whole, backwards = fresh(tmp_path_factory, "whole"), fresh(tmp_path_factory, "backwards")
+    loads.history_load(spark, root, whole)
+    loads.history_load(spark, root, backwards, D2, D2)
+    assert table_rows(spark, backwards)["fact_station_statement"] != [
+        r for r in table_rows(spark, whole)["fact_station_statement"] if r[-1] == D2
+    ]
+    loads.history_load(spark, root, backwards, D1, D1)
+    assert table_rows(spark, backwards) == table_rows(spark, whole)
+
+
+def test_a_stopped_or_rejected_reload_changes_nothing(spark, tmp_path_factory, monkeypatch):
+    root, warehouse = write_golden(spark, fresh(tmp_path_factory, "g")), fresh(tmp_path_factory, "w")
+    loads.history_load(spark, root, warehouse)
+    before = table_rows(spark, warehouse)
+    # Made up for the test: the day's paris document comes again with one code missing and other bike counts.
+    broken = fresh(tmp_path_factory, "broken")
+    for f in FEEDS:
+        rows = read_feed(spark, root, f)
+        if f.feed == "paris":
+            rows = rows.withColumn("numbikesavailable", F.lit(99)).withColumn("stationcode", F.expr("if(pos > 0, stationcode, null)"))
+        rows.write.parquet(f"{broken}/{f.table}.parquet")
+    loads.history_load(spark, broken, warehouse, D2, D2)
+    assert table_rows(spark, warehouse) == before
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(loads, "assert_no_rows", stop)  # all tables are written by then
+    with pytest.raises(InterruptedError):
+        loads.history_load(spark, root, warehouse, D1, D1)
+    assert table_rows(spark, warehouse) == before
+
+
 def test_landing_round_trip_and_replacing_one_date(spark, tmp_path_factory):
     root = data_dir("odd")
     landing = fresh(tmp_path_factory, "landing")

@@ -9,9 +9,7 @@ can reach; nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,18 +54,6 @@ def write_table(df: DataFrame, warehouse: str, table: TableDef) -> None:
         out.write.mode("overwrite").parquet(path)
 
 
-def clear_dates(spark: SparkSession, warehouse: str, table: TableDef, dates: Iterable[dt.date]) -> None:
-    """Replace the given date partitions of a dated table with empty ones.
-
-    Dynamic overwrite leaves a partition in place when a rewrite carries no
-    row for its date; overwriting that partition's folder with an empty
-    frame makes the date empty, through Spark's own overwrite.
-    """
-    empty = spark.createDataFrame([], table.schema).drop(table.partition_by)
-    for d in dates:
-        empty.write.mode("overwrite").parquet(f"{table_path(warehouse, table)}/{table.partition_by}={d.isoformat()}")
-
-
 def read_table(spark: SparkSession, warehouse: str, table: TableDef) -> DataFrame:
     """Read a stored table with its declared schema and column order (empty if absent)."""
     path = table_path(warehouse, table)
@@ -130,21 +116,6 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def move_into_place(spark: SparkSession, staged_dir: str, target_dir: str) -> bool:
-    """Move a staged partition folder to its place in a table, when that place is free.
-
-    A rename is a metadata operation (the usual last step of an output
-    commit), so publishing a new date costs no rewrite.  Returns False,
-    touching nothing, when the target already exists.
-    """
-    fs, target = _fs(spark, target_dir)
-    if fs.exists(target):
-        return False
-    _, source = _fs(spark, staged_dir)
-    fs.mkdirs(target.getParent())
-    return bool(fs.rename(source, target))
-
-
 def create_tables(spark: SparkSession, warehouse: str, tables, reset: bool) -> None:
     """Create empty tables: ``reset`` empties existing ones, otherwise existing tables are kept."""
     for table in tables:
