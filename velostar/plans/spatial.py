@@ -18,6 +18,7 @@ from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 
 DEFAULT_RADIUS_M = 100.0
+CELL = ["_cx", "_cy", "_cz"]
 # Search levels for the nearest station: cube sides in metres, each 8 times
 # the previous, the last one larger than the Earth so that it holds everything.
 NEAREST_LEVELS_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, 2 * EARTH_RADIUS_M + 1.0)
@@ -40,20 +41,22 @@ def station_proximity_clusters(spark: SparkSession, root: str, radius_m: float =
     same_place = stations.join(points, ["lat", "lon"]).where(F.col("station_id") != F.col("rep")).select(
         F.col("station_id").alias("src"), F.col("rep").alias("dst")
     )
-    side = chord_of(radius_m)
-    pts = with_xyz(points, "lat", "lon")
-    left = pts.select(F.col("rep").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), *cube_key(side))
-    right = pts.select(
-        F.col("rep").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
-        F.explode(neighbour_keys(side)).alias("_n"),
-    ).select("b", "b_lat", "b_lon", "_n.*")
-    near = (
-        left.join(right, (F.col("_cx") == F.col("_nx")) & (F.col("_cy") == F.col("_ny")) & (F.col("_cz") == F.col("_nz")))
-        .where(F.col("a") < F.col("b"))
-        .where(haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(radius_m))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
-    components = connected_components(near.unionByName(same_place))
+    # Cells so small that all their points are linked: each point needs one link, to its cell's smallest id.
+    side = chord_of(radius_m) / 1.7321
+    placed = with_xyz(points, "lat", "lon").select("rep", "lat", "lon", *cube_key(side)).checkpoint()
+    cells = placed.groupBy(*CELL).agg(F.min("rep").alias("cell"))
+    members = placed.join(cells, CELL).select("cell", "rep", "lat", "lon").checkpoint()
+    in_cell = members.where("rep != cell").select(F.col("rep").alias("src"), F.col("cell").alias("dst"))
+    # Linked points of two cells lie at most two cells apart; one such pair links both cells.
+    around = cells
+    for axis in CELL:
+        around = around.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2)))).withColumn(axis, F.col(axis) + F.col("step"))
+    neighbours = around.select(*CELL, F.col("cell").alias("src")).join(cells.withColumnRenamed("cell", "dst"), CELL).where("src < dst")
+    here = members.select(F.col("cell").alias("src"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"))
+    there = members.select(F.col("cell").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"))
+    close = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(radius_m)
+    between = neighbours.join(here, "src").join(there, (F.col("dst") == F.col("b")) & close, "left_semi").select("src", "dst").distinct()
+    components = connected_components(in_cell.unionByName(between).unionByName(same_place))
     labelled = stations.join(components, stations.station_id == components.node, "left").select(
         "station_id", F.coalesce("component", "station_id").alias("cluster_id")
     )
