@@ -386,7 +386,7 @@ WHERE n >= 7 AND stddev > 0 AND abs(bikes - mean) > 3 * stddev
 
 def ebike_share_by_city_day(spark: SparkSession, root: str) -> DataFrame:
     """Share of electric bikes among available bikes per commune and day (paris network)."""
-    first = core.first_records(spark, root, PARIS).where(F.col("code_insee_commune").isNotNull())
+    first = core.first_records(spark, root, PARIS, ["code_insee_commune", "ebike", "mechanical"]).where(F.col("code_insee_commune").isNotNull())
     both = F.col("ebike").isNotNull() & F.col("mechanical").isNotNull()
     agg = first.groupBy(F.col("code_insee_commune").alias("city_code"), F.col("snapshot_date").alias("created_date")).agg(
         F.coalesce(F.sum(F.when(both, F.col("ebike"))), F.lit(0)).cast("bigint").alias("ebikes"),
@@ -412,7 +412,8 @@ FROM paris_first WHERE code_insee_commune IS NOT NULL GROUP BY 1, 2
 def city_capacity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per commune on the newest loaded day: stations, total docks and stations not installed."""
     day = core.newest_station_date(spark, root)
-    latest = core.on_day(core.consolidated_stations(spark, root, [day] if day else []), day)
+    needed = ["id", "created_date", "city_code", "status", "capacitty"]
+    latest = core.on_day(core.station_days(spark, root, [day] if day else [], columns=needed), day)
     return (
         latest.where(F.col("city_code").isNotNull())
         .groupBy("city_code")

@@ -312,7 +312,7 @@ def unlocated_nantes_stations(spark: SparkSession, root: str) -> DataFrame:
     ``near_match`` tells whether a trimmed, case-insensitive comparison would
     have found one: the usual cause is stray spaces or letter case.
     """
-    days = core.first_records(spark, root, NANTES).select("snapshot_date", "number", "address")
+    days = core.first_records(spark, root, NANTES, ["address"]).drop("pos")
     loc = read_feed(spark, root, LOCATIONS_FEED).select("snapshot_date", "localisation")
     exact = loc.distinct().select(F.col("snapshot_date").alias("_d"), F.col("localisation").alias("_l"))
     unmatched = days.join(

@@ -55,11 +55,9 @@ def _field(name: str | None, dtype: str = "string") -> Column:
     return F.col(name) if name else F.lit(None).cast(dtype)
 
 
-def first_records(
-    spark: SparkSession, root: str, network: Network, dates: Iterable[DateLike] | None = None
-) -> DataFrame:
-    """The first record of each station code per valid day of a network's feed."""
-    records = read_feed(spark, root, network.feed, dates)
+def first_records(spark: SparkSession, root: str, network: Network, fields: Iterable[str]) -> DataFrame:
+    """The first record of each station code per valid day: day, position, code and the chosen feed fields."""
+    records = read_feed(spark, root, network.feed).select("snapshot_date", "pos", network.code, *fields)
     return first_per_key(keep_valid_days(records, network.feed), ["snapshot_date", network.code])
 
 
