@@ -12,12 +12,19 @@ number of records; it is the one side that joins broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.networks import Feed
 
 
+def is_rejected(feed: Feed) -> Column:
+    """Whether a day of ``records`` records is rejected for the ``null_keys`` of them that lack their key."""
+    if feed.reject_rule == "all":
+        return (F.col("records") > 0) & (F.col("null_keys") == F.col("records"))
+    return F.col("null_keys") > 0
+
+
 def day_checks(records: DataFrame, feed: Feed) -> DataFrame:
     """One row per snapshot date: ``records``, ``null_keys`` and ``rejected``."""
     null_key = F.col(feed.key).isNull()
@@ -25,11 +32,7 @@ def day_checks(records: DataFrame, feed: Feed) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if(null_key).alias("null_keys"),
     )
-    if feed.reject_rule == "all":
-        rejected = F.col("null_keys") == F.col("records")
-    else:
-        rejected = F.col("null_keys") > 0
-    return checks.withColumn("rejected", rejected)
+    return checks.withColumn("rejected", is_rejected(feed))
 
 
 def valid_days(records: DataFrame, feed: Feed) -> DataFrame:
