@@ -58,6 +58,20 @@ def test_components_of_a_chain_and_a_crowded_point(spark):
     assert all(got[f"h{i:03d}"] == "h000" for i in range(31))
 
 
+def test_a_crowded_block_needs_few_links(spark, monkeypatch):
+    # Made up: thousands of positions within a few metres, one more 60 m east of them, one far away.
+    rows = [(f"s{i:04}", 48.85 + i % 70 * 1e-6, 2.35 + i // 70 * 1e-6) for i in range(4900)]
+    rows += [("t", 48.85, 2.35082), ("u", 48.95, 2.35)]
+    stations = spark.createDataFrame(rows, "id string, latitude double, longitude double")
+    monkeypatch.setattr(core, "dim_station", lambda *_: stations)
+    links = []
+    monkeypatch.setattr(spatial, "connected_components", lambda edges: links.append(edges.count()) or connected_components(edges))
+    sizes = {r.station_id: r.cluster_size for r in spatial.station_proximity_clusters(spark, "").collect()}
+    assert sizes["s0000"] == sizes["t"] == 4901
+    assert sizes["u"] == 1
+    assert links[0] < 2 * len(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_nearest_alternative_matches_brute_force(spark, folder):
     root = data_dir(folder)
