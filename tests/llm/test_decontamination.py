@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from velostar.llm import decontamination as d
 
@@ -49,6 +50,26 @@ def test_copies_edits_and_clean_documents(spark):
     assert kept == {i for i, _ in rows} - {i for i, _ in leaked}
 
 
+def test_edited_passage_in_many_documents(spark):
+    rng = random.Random(3)
+    item = made_up(rng, 40)
+    copy = [w if i % 6 else "other" for i, w in enumerate(item, 1)]
+    texts = [(i, " ".join(made_up(rng, 50) + copy + made_up(rng, 50))) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for count in (20, 21, 60):
+        assert {r.doc_id for r in d.contaminated(docs.where(F.col("doc_id") < count), benchmark).collect()} == set(range(count))
+
+
+def test_limit_is_never_below_the_alignment():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        item, text = ([b"%d" % w for w in rng.integers(1, 5, rng.integers(4, 15))] for _ in range(2))
+        seeds = d.Seeds([(1, item)])
+        coded = seeds.code(text)
+        assert seeds.most_equal_words(coded, [0])[0] >= round(d.alignment_score(seeds.coded[0], coded) * len(item))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = docs.limit(0)

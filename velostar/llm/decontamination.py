@@ -1,10 +1,12 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
 A document that repeats a test item shares short runs of words with it even if
 some words were replaced, added or left out.  Such runs of ``SEED_WORDS`` words
-are seeds.  A run that is much more frequent in the documents than most runs of
-its item is an ordinary phrase and no seed.  Around the seeds, the item is
-aligned with the document's words, and the best local alignment is the score.
+are seeds.  Many are ordinary phrases, so the pairs of neighbouring words that
+the item and the document have in common are counted next: they limit the score
+that an alignment can reach.  Where the limit is high enough, the item is aligned
+with the words around the seeds, and the best local alignment is the score.
+Whether a document is found thus depends on no other document.
 
 The items are a query set: they are read in blocks of bounded size, and each
 block is compared with all documents.
@@ -28,8 +30,6 @@ SEED_WORDS = 4
 #: What is left of a full score when a fifth of an item's words is replaced.
 LEAST_SCORE = 0.6
 BLOCK_WORDS = 500_000
-#: A seed is at most so many times as frequent as most runs of its item.
-RARE = 20
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -48,24 +48,29 @@ class Seeds:
             for word in words:
                 self.numbers.setdefault(word, len(self.numbers) + 1)
         self.coded = [self.code(words) for _, words in items]
-        runs = [self.runs(coded) for coded in self.coded]
-        self.keys = np.unique(np.concatenate(runs)) if runs else np.empty(0, np.uint64)
-        self.of_item = [np.searchsorted(self.keys, r) for r in runs]
+        self.keys, seeds_of = self.numbered(SEED_WORDS)
+        self.pair_keys, self.pairs_of = self.numbered(2)
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, seeds in enumerate(self.of_item):
+        for item, seeds in enumerate(seeds_of):
             for place, seed in enumerate(seeds.tolist()):
                 self.places[seed].append((item, place))
 
+    def numbered(self, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The sorted hashes of all runs of ``length`` words, and each item's runs as places among them."""
+        runs = [self.runs(coded, length) for coded in self.coded]
+        keys = np.unique(np.concatenate(runs)) if runs else np.empty(0, np.uint64)
+        return keys, [np.searchsorted(keys, r) for r in runs]
+
     def code(self, words: list[bytes]) -> np.ndarray:
         """A number for each word; 0 for words of no item."""
         get = self.numbers.get
         return np.array([get(w, 0) for w in words], np.uint64)
 
-    def runs(self, coded: np.ndarray) -> np.ndarray:
-        """A hash of the run that starts at each place."""
-        count = max(0, len(coded) - SEED_WORDS + 1)
+    def runs(self, coded: np.ndarray, length: int = SEED_WORDS) -> np.ndarray:
+        """A hash of the run of ``length`` words that starts at each place."""
+        count = max(0, len(coded) - length + 1)
         key = np.zeros(count, np.uint64)
-        for i in range(SEED_WORDS):
+        for i in range(length):
             key = (key + coded[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
         return key
@@ -82,13 +87,18 @@ class Seeds:
         same = self.keys[np.minimum(seed, len(self.keys) - 1)] == found
         return at[same], seed[same]
 
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Drop ordinary phrases; ``documents`` counts the documents with each run."""
-        for item, seeds in enumerate(self.of_item):
-            if len(seeds):
-                usual = np.quantile(documents[seeds], 0.6) + 1
-                for place in np.flatnonzero(documents[seeds] > RARE * usual).tolist():
-                    self.places[int(seeds[place])].remove((item, place))
+    def most_equal_words(self, coded: np.ndarray, items: list[int]) -> np.ndarray:
+        """For each of ``items``, a limit of its alignment with a document: equal words less edits.
+
+        Equal words form runs with an edit between any two, so they exceed the
+        edits by one more than the pairs of neighbours in these runs at most.
+        """
+        found = self.runs(coded, 2)
+        pair = np.minimum(np.searchsorted(self.pair_keys, found), len(self.pair_keys) - 1)
+        common = np.zeros(len(self.pair_keys), bool)
+        common[pair[self.pair_keys[pair] == found]] = True
+        pairs = [self.pairs_of[item] for item in items]
+        return np.add.reduceat(common[np.concatenate(pairs)], np.cumsum([0, *map(len, pairs[:-1])]), dtype=int) + 1
 
 
 def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
@@ -107,11 +117,19 @@ def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
     return best / len(item)
 
 
-def _scores(seeds: Seeds, coded: np.ndarray) -> dict[int, float]:
-    """Scores of the items that share a seed with a document."""
+def _scores(seeds: Seeds, coded: np.ndarray, least_score: float) -> dict[int, float]:
+    """Scores of the items that share a seed with a document and can reach ``least_score``."""
+    hits = [(at, seeds.places[seed]) for at, seed in zip(*(x.tolist() for x in seeds.hits(coded)), strict=True)]
+    items = sorted({item for _, places in hits for item, _ in places})
+    if not items:
+        return {}
+    limits = seeds.most_equal_words(coded, items).tolist()
+    near = {item for item, limit in zip(items, limits, strict=True) if limit / len(seeds.coded[item]) >= least_score}
     windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for at, seed in zip(*(x.tolist() for x in seeds.hits(coded)), strict=True):
-        for item, place in seeds.places.get(seed, ()):
+    for at, places in hits if near else ():
+        for item, place in places:
+            if item not in near:
+                continue
             length = len(seeds.coded[item])
             start, end = max(0, at - place - length // 2), at - place + length + length // 2
             spans = windows[item]
@@ -138,23 +156,6 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int,
     yield block
 
 
-def _count_documents(docs: DataFrame, seeds: Seeds) -> np.ndarray:
-    """How many documents hold each run."""
-
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(seeds.keys), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(seeds.hits(seeds.code(plain_words(text)))[1])] += 1
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": found, "documents": total[found]})
-
-    documents = np.zeros(len(seeds.keys), np.int64)
-    for seed, count in docs.select("text").mapInPandas(of_batches, "seed long, documents long").groupBy("seed").agg(F.sum("documents")).collect():
-        documents[seed] = count
-    return documents
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(doc_id, item_id, score)`` for each document that repeats a test item.
 
@@ -166,14 +167,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     found = []
     for block in _blocks(benchmark, block_words):
         seeds = Seeds(block)
-        seeds.keep_rare(_count_documents(texts, seeds))
 
         def of_batches(batches: Iterator[pd.DataFrame], seeds: Seeds = seeds) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [
                     (doc_id, seeds.items[item][0], score)
                     for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for item, score in _scores(seeds, seeds.code(plain_words(text))).items()
+                    for item, score in _scores(seeds, seeds.code(plain_words(text)), least_score).items()
                     if score >= least_score
                 ]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"])
