@@ -61,6 +61,20 @@ def test_edited_passage_in_many_documents(spark):
         assert {r.doc_id for r in d.contaminated(docs.where(F.col("doc_id") < count), benchmark).collect()} == set(range(count))
 
 
+def test_passages_of_long_items(spark):
+    rng = random.Random(5)
+    item = made_up(rng, 500)
+    passages = {i: item[a:b] for i, (a, b) in enumerate([(0, 250), (130, 380), (251, 331), (440, 500), (0, 500), (100, 130)])}
+    passages[6] = [w if i % 6 else "other" for i, w in enumerate(item[60:200], 1)]
+    docs = spark.createDataFrame([(i, " ".join(made_up(rng, 90) + p + made_up(rng, 90))) for i, p in passages.items()], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in d.contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()}
+    assert set(got) == {0, 1, 2, 3, 4, 6} and got[0] == got[1] == got[2] == got[4] == 1
+    for length in range(4, 1000):
+        words = list(range(length))
+        cut = d.parts(words)
+        assert all(any(p[0] <= a and p[-1] >= min(a + d.WHOLE, length) - 1 for p in cut) for a in range(max(1, length - d.WHOLE + 1)))
+
+
 def test_limit_is_never_below_the_alignment():
     rng = np.random.default_rng(4)
     for _ in range(300):

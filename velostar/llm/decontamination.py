@@ -8,6 +8,9 @@ that an alignment can reach.  Where the limit is high enough, the item is aligne
 with the words around the seeds, and the best local alignment is the score.
 Whether a document is found thus depends on no other document.
 
+A document may repeat only a passage of a long item.  ``WHOLE`` equal words
+therefore count as a whole copy, and long items are searched in overlapping parts.
+
 The items are a query set: they are read in blocks of bounded size, and each
 block is compared with all documents.
 """
@@ -29,6 +32,10 @@ from velostar.llm.text import read_table
 SEED_WORDS = 4
 #: What is left of a full score when a fifth of an item's words is replaced.
 LEAST_SCORE = 0.6
+#: So many words of a longer item score as much as the whole item.
+WHOLE = 80
+#: Long items are cut into parts of at least so many words, which overlap by half.
+PART_WORDS = 2 * WHOLE
 BLOCK_WORDS = 500_000
 PUNCTUATION = string.punctuation.encode()
 
@@ -38,6 +45,13 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.lower().encode().translate(None, PUNCTUATION).split() if text else []
 
 
+def parts(words: list[bytes]) -> list[list[bytes]]:
+    """The words of an item in parts that overlap by half, so each passage of ``WHOLE`` words lies in one."""
+    halves = 2 * max(1, len(words) // PART_WORDS)
+    cuts = [len(words) * i // halves for i in range(halves + 1)]
+    return [words[a:b] for a, b in zip(cuts, cuts[2:])]
+
+
 class Seeds:
     """The word runs of a block of test items."""
 
@@ -102,7 +116,7 @@ class Seeds:
 
 
 def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
-    """The best Smith-Waterman score over the score of the whole item.
+    """The best Smith-Waterman score over that of the whole item, or of ``WHOLE`` words of a longer one.
 
     An equal word counts 1; a replaced, added or missing one costs 1.
     """
@@ -114,7 +128,7 @@ def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
         # Words added to the text: the best value to the left less one for each step.
         row = np.maximum.accumulate(up + steps) - steps
         best = max(best, float(row.max()))
-    return best / len(item)
+    return min(1.0, best / min(len(item), WHOLE))
 
 
 def _scores(seeds: Seeds, coded: np.ndarray, least_score: float) -> dict[int, float]:
@@ -124,7 +138,7 @@ def _scores(seeds: Seeds, coded: np.ndarray, least_score: float) -> dict[int, fl
     if not items:
         return {}
     limits = seeds.most_equal_words(coded, items).tolist()
-    near = {item for item, limit in zip(items, limits, strict=True) if limit / len(seeds.coded[item]) >= least_score}
+    near = {item for item, limit in zip(items, limits, strict=True) if limit / min(len(seeds.coded[item]), WHOLE) >= least_score}
     windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for at, places in hits if near else ():
         for item, place in places:
@@ -143,12 +157,12 @@ def _scores(seeds: Seeds, coded: np.ndarray, least_score: float) -> dict[int, fl
 
 
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """Test items with their words, in lists of about ``block_words`` words."""
+    """Parts of test items with their words, in lists of about ``block_words`` words."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         words = plain_words(text)
         if len(words) >= SEED_WORDS:
-            block.append((item_id, words))
+            block += [(item_id, part) for part in parts(words)]
             size += len(words)
         if size >= block_words:
             yield block
@@ -159,7 +173,7 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int,
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(doc_id, item_id, score)`` for each document that repeats a test item.
 
-    A score of 1 is a whole copy.  Items under ``SEED_WORDS`` words cannot be
+    A score of 1 is a whole copy, or one of ``WHOLE`` words of a longer item.  Items under ``SEED_WORDS`` words cannot be
     told from ordinary phrases and are not searched.  Repeated documents and
     items give one row with the best score; null texts match nothing.
     """
