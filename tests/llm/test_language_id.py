@@ -40,3 +40,17 @@ def test_held_out_and_switched_texts(spark):
     frame = spark.createDataFrame(odd, "doc_id long, text string")
     assert sorted(r.lang_pred for r in language_id.identify(frame, tagger).collect()) == ["und"] * 4 + ["xa"]
     assert language_id.identify(frame.limit(0), tagger).collect() == []
+
+
+def test_rare_and_empty_languages(spark):
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, "xa"), "xa") for i in range(3000)] + [(i, sentence(rng, "yb"), "yb") for i in range(3000, 3010)]
+    rows += [(4000, None, "aa"), (4001, "", "aa"), (4002, "12 !", "ab")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tagger = language_id.fit(docs, fit_rows=200)
+    assert tagger.languages == ["xa", "yb"]
+    assert [lang for lang, _ in tagger.languages_of([sentence(rng, "xa"), sentence(rng, "yb")])] == ["xa", "yb"]
+    tagger = language_id.Tagger(["aa", "xa", "yb"])
+    texts = [language_id.split_words(text) for _, text, _ in rows[2900:3010]]
+    tagger.learn([[], *texts], np.array([0] + [1] * 100 + [2] * 10))
+    assert [lang for lang, _ in tagger.languages_of([sentence(rng, "xa"), sentence(rng, "yb")])] == ["xa", "yb"]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from velostar.llm.text import fold, read_table
 
-FIT_ROWS = 3_000
+#: Documents to learn from, dealt evenly to the languages, and how many each language has at least.
+FIT_ROWS, LEAST_ROWS = 3_000, 100
 BUCKETS = 1 << 16
 FEATURES = 24
 WINDOW = 256
@@ -78,17 +79,21 @@ class Tagger:
         self.known: dict[str, np.ndarray] = {}
 
     def learn(self, texts: list[list[str]], labels: np.ndarray, seed: int = 1) -> None:
-        """Likelihood steps over sequences that are stitched from pieces of texts in different languages."""
+        """Likelihood steps over sequences that are stitched from pieces of texts in different languages.
+
+        Languages without any words take no part.
+        """
         rng, count = np.random.default_rng(seed), len(self.languages)
         by_label = [[t for t, own in zip(texts, labels, strict=True) if own == k and t] for k in range(count)]
+        filled = [k for k in range(count) if by_label[k]]
         slopes, moves = np.full(self.weights.shape, 1e-6, np.float32), np.full(self.transition.shape, 1e-6)
         inside = np.ones((48, 40), bool)
-        for _ in range(STEPS if all(by_label) else 0):
+        for _ in range(STEPS if filled else 0):
             words, truth = [], np.empty(inside.shape, int)
             for row in truth:
                 at = 0
                 while at < len(row):
-                    k = int(rng.integers(count))
+                    k = filled[rng.integers(len(filled))]
                     text = by_label[k][rng.integers(len(by_label[k]))]
                     start = int(rng.integers(len(text)))
                     piece = text[start : start + int(rng.integers(5, 40))][: len(row) - at]
@@ -150,9 +155,16 @@ class Tagger:
 
 
 def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> Tagger:
-    """Learn from at most ``fit_rows`` documents with a language, chosen by a hash of the id."""
-    ids = docs.where("lang is not null").select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").toPandas().sort_values("doc_id")
+    """Learn from about ``fit_rows`` documents with letters, chosen by a hash of the id.
+
+    Each language has an equal part of them, or all its documents if it has fewer.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    counts = usable.groupBy("lang").count().collect()
+    wanted = max(LEAST_ROWS, fit_rows // max(1, len(counts)))
+    shares = docs.sparkSession.createDataFrame([(lang, wanted / count) for lang, count in counts], "lang string, share double")
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    rows = usable.join(F.broadcast(shares), "lang").where(chance < F.col("share")).toPandas().sort_values(["doc_id", "text"])
     languages = sorted(set(rows["lang"]))
     tagger = Tagger(languages)
     tagger.learn([split_words(t) for t in rows["text"]], rows["lang"].map(languages.index).to_numpy(int))
