@@ -54,3 +54,21 @@ def test_rare_and_empty_languages(spark):
     texts = [language_id.split_words(text) for _, text, _ in rows[2900:3010]]
     tagger.learn([[], *texts], np.array([0] + [1] * 100 + [2] * 10))
     assert [lang for lang, _ in tagger.languages_of([sentence(rng, "xa"), sentence(rng, "yb")])] == ["xa", "yb"]
+
+
+def test_whole_of_texts_without_spaces():
+    # Made-up sentences that begin and end alike, so only what lies between tells the language.
+    rng = random.Random(4)
+
+    def joined(language, letters):
+        return "mnopq" * 5 + sentence(rng, language).replace(" ", "")[:letters] + "mnopq"
+
+    for letters in (20, 200):
+        labels = np.array([0, 1] * 100)
+        tagger = language_id.Tagger(["xa", "yb"])
+        tagger.learn([language_id.split_words(joined(tagger.languages[k], letters)) for k in labels], labels)
+        got = tagger.languages_of([joined(tagger.languages[k], letters) for k in labels])
+        assert np.mean([lang == tagger.languages[k] for (lang, _), k in zip(got, labels, strict=True)]) > 0.95
+    word = "abcdefghijklmnopqrstuvwxyz"
+    whole = set(language_id.word_features(word))
+    assert len(whole) > 50 and len(whole - set(language_id.word_features(word[:12] + "_" + word[13:]))) >= 5

@@ -11,6 +11,8 @@ from __future__ import annotations
 import string
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,8 @@ from velostar.llm.text import fold, read_table
 #: Documents to learn from, dealt evenly to the languages, and how many each language has at least.
 FIT_ROWS, LEAST_ROWS = 3_000, 100
 BUCKETS = 1 << 16
-FEATURES = 24
+#: A longer run of characters is no word but text without spaces, and is cut into units of this length.
+LONGEST_WORD = 30
 WINDOW = 256
 STEPS = 300
 CACHED_WORDS = 200_000
@@ -30,19 +33,20 @@ AROUND = string.punctuation + "“”«»„…¿¡0123456789"
 
 
 def word_features(word: str) -> list[int]:
-    """Buckets of a word's affixes, n-grams and whole form; bucket 0 fills up and has no weight."""
+    """Buckets of a word's affixes, n-grams and whole form."""
     padded = f"<{word}>"
     parts = [f"={word}"]
     for n in (1, 2, 3):
         parts += [f"^{word[:n]}", f"${word[-n:]}"]
     parts += [padded[i : i + n] for n in (2, 3) for i in range(len(padded) - n + 1)]
-    found = [zlib.crc32(p.encode()) % (BUCKETS - 1) + 1 for p in parts[:FEATURES]]
-    return found + [0] * (FEATURES - len(found))
+    return [zlib.crc32(p.encode()) % BUCKETS for p in parts]
 
 
 def split_words(text: str | None) -> list[str]:
     """Lower-case words without signs around them; words without a letter are left out."""
-    words = (w.strip(AROUND) for w in (text or "").lower().split())
+    words = [w.strip(AROUND) for w in (text or "").lower().split()]
+    if max(map(len, words), default=0) > LONGEST_WORD:
+        words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
     return [w for w in words if w and (w.isalpha() or any(map(str.isalpha, w)))]
 
 
@@ -88,6 +92,7 @@ class Tagger:
         filled = [k for k in range(count) if by_label[k]]
         slopes, moves = np.full(self.weights.shape, 1e-6, np.float32), np.full(self.transition.shape, 1e-6)
         inside = np.ones((48, 40), bool)
+        features_of = cache(word_features)
         for _ in range(STEPS if filled else 0):
             words, truth = [], np.empty(inside.shape, int)
             for row in truth:
@@ -100,14 +105,15 @@ class Tagger:
                     row[at : at + len(piece)] = k
                     words += piece
                     at += len(piece)
-            features = np.array([word_features(w) for w in words])
-            emission = self.weights[features].sum(axis=1, dtype=float).reshape(*inside.shape, count)
+            lists = [features_of(w) for w in words]
+            lengths = np.array([len(x) for x in lists])
+            features = np.fromiter(chain.from_iterable(lists), int, lengths.sum())
+            emission = np.add.reduceat(self.weights[features], np.cumsum(lengths) - lengths, dtype=float).reshape(*inside.shape, count)
             found, pairs = marginals(emission, self.transition, inside)
             wrong = np.eye(count)[truth] - found
             slope = np.column_stack([
-                np.bincount(features.ravel(), np.repeat(wrong[:, :, k].ravel(), FEATURES), BUCKETS) for k in range(count)
+                np.bincount(features, np.repeat(wrong[:, :, k].ravel(), lengths), BUCKETS) for k in range(count)
             ]).astype(np.float32)
-            slope[0] = 0
             slopes += slope**2
             self.weights += 0.2 * slope / np.sqrt(slopes)
             seen = np.zeros(self.transition.shape)
