@@ -33,6 +33,15 @@ def made_up(rng, toxic, quoted=False):
     return " ".join(words)
 
 
+def test_misspelled_words_of_a_stem():
+    # The toxic terms are made up for this test.
+    forms = ["grubnose", "grubnoses", "grubnosed", "grubnosing", "grubnosey"]
+    texts = [f"you {forms[i % 5]} there" if i % 2 else "you are there" for i in range(200)]
+    lexicon = toxicity.learn_terms(texts, np.arange(200) % 2)
+    assert [lexicon[w] for w in ("grubnose", "grubnosery", "you")] == [1, 1, 0]
+    assert [lexicon[w] for w in ("9rubnose", "gubnosing", "grrubnosed")] == [toxicity.MISSPELLED] * 3
+
+
 def test_held_out_misspelled_and_quoted(spark):
     # The toxic terms are made up for this test.
     rng = random.Random(4)

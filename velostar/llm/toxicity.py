@@ -122,7 +122,8 @@ def learn_terms(texts: list[str], toxic: np.ndarray, share: float = 0.01, precis
     """Words and stems in at least ``share`` of the toxic texts (and in 5), and hardly in others.
 
     Of a word's beginnings, the shortest that is toxic enough is its stem, if
-    several words share it.
+    several words share it.  These words are terms too, since a stem is found
+    only where it is spelled right.
     """
     bad, good, words_of = Counter(), Counter(), Counter()
     least = max(5, share * sum(toxic))
@@ -142,7 +143,7 @@ def learn_terms(texts: list[str], toxic: np.ndarray, share: float = 0.01, precis
     shortest = {w: next((w[:n] for n in range(STEM, len(w)) if w[:n] in signs), "") for w in seen}
     words_of.update(s for s in shortest.values() if s)
     stems = {s for s, n in words_of.items() if n >= 5}
-    terms = {w for w in seen & signs if shortest[w] not in stems}
+    terms = {w for w in seen if w in signs or shortest[w] in stems}
     lexicon = Lexicon(terms, stems, set())
     return Lexicon(terms, stems, {w for w in clean_words if lexicon[w]})
 
