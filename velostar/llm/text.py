@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostar.warehouse import new_work_dir
+
+SLICE_ROWS = 1_000
+
 
 def words(text: str | None) -> list[bytes]:
     """UTF-8 words of a text: runs of characters other than space and 0x09 to 0x0D; none for null."""
@@ -26,6 +33,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``SLICE_ROWS`` rows at most, so few texts are Python strings at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a new folder that all executors share, and read back from there."""
+    folder = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """Documents with their labels, at most ``rows`` of them, chosen by a hash of the id.
 
