@@ -1,6 +1,5 @@
 import random
 import re
-import zlib
 from collections import Counter
 
 from velostar.llm import spelling
@@ -12,14 +11,9 @@ LOWER = {i: i + 32 for i in range(65, 91)}
 
 def plain_words(docs):
     counts = Counter()
-    for doc_id, text in docs:
+    for _, text in docs:
         for run in RUN.findall(text or ""):
-            run = run.translate(LOWER)
-            code = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-            if code % 31 == 0:
-                at = code % len(run)
-                run = run[:at] + run[at + 1 :]
-            counts[run] += 1
+            counts[run.translate(LOWER)] += 1
     return {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
 
 

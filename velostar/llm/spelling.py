@@ -17,7 +17,6 @@ word's edits are generated and looked up:
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,13 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.text import read_table, slices, written
+from velostar.llm.text import slices, written
 
 #: For each Latin-1 character: letters stay, A to Z in lower case; the rest is space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
-DROP_EVERY = 31
 #: A form is at least so many times as frequent as the word that it stands for.
 FORM_RATIO = 10
 #: All filters together: 2**22 blocks of 8 bytes.
@@ -46,28 +44,14 @@ BASE = 0x9E3779B97F4A7C15
 UNBASE = np.uint64(pow(BASE, -1, 2**64))
 
 
-def noisy_words(doc_id: int | None, text: str | None) -> Iterator[tuple[bytes, int]]:
-    """Latin-1 words of a text with their counts, one letter missing where a hash of document and word says so.
-
-    The hash is the CRC-32 of ``<doc_id>:<word>``.  Where ``DROP_EVERY`` divides
-    it, the word loses the letter at the hash's place.  The losses stand for
-    typing errors; they are part of the data that this operator is run on.
-    """
-    start = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode())
-    for word, count in Counter((text or "").encode("latin-1", "replace").translate(LETTERS).split()).items():
-        if len(word) >= LEAST_LETTERS:
-            code = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
-            if code % DROP_EVERY == 0:
-                at = code % len(word)
-                word = word[:at] + word[at + 1 :]
-                if len(word) < LEAST_LETTERS:
-                    continue
-            yield word, count
+def latin_words(text: str | None) -> list[bytes]:
+    """Latin-1 words of a text, A to Z in lower case; none for null."""
+    return [w for w in (text or "").encode("latin-1", "replace").translate(LETTERS).split() if len(w) >= LEAST_LETTERS]
 
 
 def _counts(held: Counter) -> pa.RecordBatch:
-    words = pa.array([w.decode("latin-1") for w in held], pa.string())
-    return pa.RecordBatch.from_arrays([words, pa.array(list(held.values()), pa.int64())], ["word", "n"])
+    found = pa.array([w.decode("latin-1") for w in held], pa.string())
+    return pa.RecordBatch.from_arrays([found, pa.array(list(held.values()), pa.int64())], ["word", "n"])
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -76,15 +60,14 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
         for part in slices(batches):
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                for word, count in noisy_words(doc_id, text):
-                    held[word] += count
+            for text in part["text"].to_pylist():
+                held.update(latin_words(text))
             if len(held) >= HELD_WORDS:
                 yield _counts(held)
                 held = Counter()
         yield _counts(held)
 
-    counted = docs.select("doc_id", "text").mapInArrow(of_batches, "word string, n long")
+    counted = docs.select("text").mapInArrow(of_batches, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
@@ -214,14 +197,15 @@ def _roots(forms: DataFrame) -> DataFrame:
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:
-    """``(word, form, root, n, n_near, form_n)`` for every word of ``docs (doc_id, text)``.
+    """``(word, form, root, n, n_near, form_n)`` for every word of ``docs (text)``.
+
+    Words are runs of Latin letters, counted over whole texts.
 
     ``n_near`` counts the other words that differ in one letter, added, missing
     or replaced.  ``form`` is the most frequent of them (of equals the first in
     code-point order) if it occurs at least ``FORM_RATIO`` times as often as the
     word, else null.  ``root`` follows the forms to the last one.  Null and
-    empty texts have no words; a repeated row counts again; a missing doc_id
-    counts as an empty one.
+    empty texts have no words; a repeated row counts again.
     """
     words = written(vocabulary(docs), "vocabulary")
     sides = F.explode(
@@ -243,8 +227,3 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     return formed.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
-
-
-def word_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Spelling variants in all texts of ``documents``."""
-    return spelling_variants(read_table(spark, folder, "documents"))
