@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.text import read_table
+from velostar.llm.text import read_table, without_ids
 
 SEED_WORDS = 4
 #: What is left of a full score when a fifth of an item's words is replaced.
@@ -198,7 +198,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no test item, with all columns."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs, contaminated(docs, benchmark))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ Without the key the values cannot be told.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -33,10 +34,16 @@ PATTERNS = {
     "iso_date": r"(?<![\d-])\d{4}-\d\d-\d\d(?!-?\d)",
     "date": r"(?<![\d/.])\d\d([/.])\d\d\1\d{4}(?![/.]?\d)",
     "identity": r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\d)",
-    "card": r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # Without a country's code: French, Spanish and German forms.  Three groups of three digits may be any number.
+    "national_phone": r"(?<!\d)(?:0[1-9](?:[ .-]?\d\d){4}|[6-9]\d\d(?:[ .-]\d\d){3}|0[1-9]\d{1,3}[ /-]\d{6,8})(?!\d)",
+    # Groups of digits, 13 or more digits in all.  Which groups are a card is seen from the check digit.
+    "card": r"(?<!\d)(?=\d(?:[ -]?\d){12})\d[\d -]{11,}\d(?!\d)",
 }
 
+#: How cards are written: in one piece, in groups of four, or as four, six and the rest.
+CARD_GROUPS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,4})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+
 
 def _keyed(key: str, *parts: Column) -> Column:
     """64 hex digits that depend on the key and the parts."""
@@ -101,11 +108,51 @@ def _last_permuted(digits: Column, changed: int, key: str) -> Column:
 
 
 def _card(text: Column, key: str) -> Column:
-    """Another number with a right check digit and the same first digit; null if the check digit is wrong."""
+    """Another number with a right check digit and the same first digit."""
     digits = _digits(text)
     body = F.concat(F.substring(digits, 1, 1), permute(F.substr(digits, F.lit(2), F.length(digits) - 2), DIGITS, key))
     checked = F.filter(F.array(*map(F.lit, DIGITS)), lambda c: F.call_function("luhn_check", F.concat(body, c)))
-    return F.when(F.call_function("luhn_check", digits), _refilled(text, F.concat(body, checked[0])))
+    return _refilled(text, F.concat(body, checked[0]))
+
+
+def _cards(text: Column, key: str) -> Column:
+    """The cards among groups of digits replaced, other groups kept, such as an expiry date behind a card.
+
+    A card is a row of whole groups with 13 to 19 digits in all and a right
+    check digit.  Among other digits its groups must be those that cards have.
+    Of several rows one with 16 digits counts first, then the longest.
+    """
+    # An array of one gives its value a name, so that it is worked out once.
+    groups = F.array(F.regexp_extract_all(text, F.lit(r"\d+[ -]*"), F.lit(0)))
+    return F.transform(groups, lambda g: _in_groups(g, key))[0]
+
+
+def _in_groups(groups: Column, key: str) -> Column:
+    """The groups as one text, with the cards among them replaced."""
+
+    def card_at(i: Column) -> Column:
+        """The card that begins with the i-th group: how many groups it has, and its text; null if there is none."""
+        lengths = F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i + 1))
+
+        def row(n: Column) -> Column:
+            text = F.array_join(F.slice(groups, i, n), "")
+            return F.struct((F.length(_digits(text)) == 16).alias("usual"), n.alias("n"), text.alias("t"))
+
+        def valid(r: Column) -> Column:
+            alone = (r["n"] == F.size(groups)) & r["t"].rlike(r"^\d(?:[ -]?\d){12,18}$")
+            return (alone | r["t"].rlike(f"^(?:{CARD_GROUPS})[ -]*$")) & F.call_function("luhn_check", _digits(r["t"]))
+
+        return F.array_max(F.filter(F.transform(lengths, row), valid))
+
+    def turn(state: Column, i: Column) -> Column:
+        def add(card: Column) -> Column:
+            text = F.when(card.isNull(), F.element_at(groups, i)).otherwise(_card(card["t"], key))
+            return F.struct(F.concat(state["done"], text).alias("done"), (i + F.coalesce(card["n"], F.lit(1))).alias("next"))
+
+        return F.when(i < state["next"], state).otherwise(F.transform(F.array(card_at(i)), add)[0])
+
+    start = F.struct(F.lit("").alias("done"), F.lit(1).alias("next"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, turn, lambda s: s["done"])
 
 
 def _address(text: Column, key: str) -> Column:
@@ -143,7 +190,8 @@ REPLACEMENTS: dict[str, Callable[[Column, str], Column]] = {
     "date": _slashed,
     "identity": lambda text, key: _refilled(text, _last_permuted(_digits(text), 6, key)),
     "phone": lambda text, key: F.when(F.length(_digits(text)) >= 10, _refilled(text, _last_permuted(_digits(text), 9, key))),
-    "card": _card,
+    "national_phone": lambda text, key: _refilled(text, _last_permuted(_digits(text), 7, key)),
+    "card": _cards,
 }
 
 
@@ -171,8 +219,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def setting_key(spark: SparkSession) -> str:
-    """The key from the session's settings.  Set your own secret one: the default is public."""
-    return spark.conf.get(KEY_SETTING, "velostar")
+    """The secret key from the session's settings, or a new one for this call.
+
+    Only runs with the same key give a value the same pseudonym.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

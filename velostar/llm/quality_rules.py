@@ -14,7 +14,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +68,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` and a struct column ``statistics`` of its ``text``."""
     names = [part.split()[0] for part in STATISTICS.split(", ")]
 
-    @F.pandas_udf(STATISTICS)
-    def of_texts(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([statistics(t) for t in texts], columns=names)
+    @F.arrow_udf(STATISTICS)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        columns = np.array([statistics(t.as_py()) for t in texts], np.int64).reshape(-1, len(names)).T
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 
     return docs.withColumn("statistics", of_texts("text"))
 

@@ -26,11 +26,12 @@ from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.text import lower_words, read_table
+from velostar.llm.text import lower_words, read_table, slices, without_ids
 from velostar.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -59,12 +60,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``(doc_id, fingerprint)`` of every document; the fingerprint is a signed 64-bit number."""
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            values = np.array([fingerprint(t.as_py(), shingle_words) for t in part["text"]], np.uint64)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(of_batches, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, "doc_id long, fingerprint long")
 
 
 def _block_masks(max_bits: int) -> list[int]:
@@ -186,8 +187,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: in
     Rows that repeat the smallest id are all kept, and so are rows without an id.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

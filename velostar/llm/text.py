@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from velostar.warehouse import new_work_dir
 
 SLICE_ROWS = 1_000
+#: Size of the filter of ``without_ids``: 16 MB at most.
+FILTER_BITS = 2**27
 
 
 def words(text: str | None) -> list[bytes]:
@@ -47,11 +49,32 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids (doc_id)``; rows without an id stay.
+
+    A bitmap of hashed ids goes to every task.  It clears most rows where they
+    are, so that only the others, nearly all of them rows to drop, are shuffled.
+    """
+    ids = written(ids.select("doc_id").distinct(), "ids")
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    # Shuffled before they are counted: a bitmap is larger than the few ids of one task.
+    dealt = ids.select(part.alias("_part"), bit.alias("_bit")).repartition("_part")
+    bitmaps = dealt.groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    octet = F.conv(F.hex(F.substr("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(octet, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = docs.withColumn("_part", part).join(F.broadcast(bitmaps), "_part", "left").withColumn("_held", held)
+    clear, unsure = (marked.where(c).select(*docs.columns) for c in (~F.col("_held"), F.col("_held")))
+    return clear.unionByName(unsure.join(ids, "doc_id", "left_anti").select(*docs.columns))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """Documents with their labels, at most ``rows`` of them, chosen by a hash of the id.
 
     The chosen ids are few (``rows`` is the bound), so they are broadcast and
-    only the texts of chosen documents leave the scan.
+    only the texts of chosen documents leave the scan.  Of rows with the same
+    id one counts.
     """
-    ids = docs.select("doc_id").join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    each = docs.select("doc_id").distinct().join(labels.dropDuplicates(["doc_id"]), "doc_id")
+    ids = each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
