@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from velostar.llm.text import read_table
+from velostar.llm.text import read_table, slices
 
 SPACE = "▁"
-CACHED_CHUNKS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_CHUNKS = 200_000
+CACHED_PAIRS = 300_000
 MODEL = "piece_bpe_32k.model"
 
 
@@ -54,7 +54,7 @@ class PieceEncoder:
         self.chunk = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+" if bordered else r"(?s).+")
         self.compatible: dict[tuple[str, str], bool] = {}
         self.edges: tuple[dict, dict] = {}, {}
-        self.known: dict[str, array] = {}
+        self.known: dict[str, bytes] = {}
 
     def split(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge makes a piece; None if merging never makes it.
@@ -131,10 +131,10 @@ class PieceEncoder:
             for chunk in self.chunk.findall(SPACE + text.replace(" ", SPACE)):
                 found = known.get(chunk)
                 if found is None:
-                    found = self.encode_chunk(chunk)
+                    found = self.encode_chunk(chunk).tobytes()
                     if len(known) < CACHED_CHUNKS and len(chunk) < 100:
                         known[chunk] = found
-                ids += found
+                ids.frombytes(found)
         return ids
 
     def decode(self, ids: array) -> str:
@@ -159,17 +159,15 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                encoded = [own.encode(text) for text in part["text"].to_pylist()]
-                ends, values = array("i", [0]), array("i")
-                for ids in encoded:
-                    values += ids
-                    ends.append(len(values))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
-                decoded = pa.array([own.decode(ids) for ids in encoded], pa.string())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, decoded], ["doc_id", "ids", "decoded"])
+        for part in slices(batches):
+            ends, values, decoded = array("i", [0]), array("i"), []
+            for text in part["text"]:
+                ids = own.encode(text.as_py())
+                values += ids
+                ends.append(len(values))
+                decoded.append(own.decode(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, "doc_id long, ids array<int>, decoded string")
 

@@ -36,10 +36,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of ``SLICE_ROWS`` rows at most, so few texts are Python strings at a time."""
+    """The batches in parts of ``SLICE_ROWS`` rows at most, so few texts are Python strings at a time.
+
+    Spark keeps Python processes for later tasks, so memory is given back in the end.
+    """
     for batch in batches:
         for start in range(0, len(batch), SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def written(rows: DataFrame, label: str) -> DataFrame:
