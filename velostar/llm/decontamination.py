@@ -23,11 +23,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.text import read_table, without_ids
+from velostar.llm.text import read_table, slices, without_ids
 
 SEED_WORDS = 4
 #: What is left of a full score when a fifth of an item's words is replaced.
@@ -37,6 +37,7 @@ WHOLE = 80
 #: Long items are cut into parts of at least so many words, which overlap by half.
 PART_WORDS = 2 * WHOLE
 BLOCK_WORDS = 500_000
+FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -182,17 +183,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     for block in _blocks(benchmark, block_words):
         seeds = Seeds(block)
 
-        def of_batches(batches: Iterator[pd.DataFrame], seeds: Seeds = seeds) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+        def of_batches(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
                 rows = [
-                    (doc_id, seeds.items[item][0], score)
-                    for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for item, score in _scores(seeds, seeds.code(plain_words(text)), least_score).items()
+                    {"doc_id": doc_id.as_py(), "item_id": seeds.items[item][0], "score": score}
+                    for doc_id, text in zip(part["doc_id"], part["text"], strict=True)
+                    for item, score in _scores(seeds, seeds.code(plain_words(text.as_py())), least_score).items()
                     if score >= least_score
                 ]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"])
+                yield pa.RecordBatch.from_pylist(rows, FOUND)
 
-        found.append(texts.mapInPandas(of_batches, "doc_id long, item_id long, score double"))
+        found.append(texts.mapInArrow(of_batches, "doc_id long, item_id long, score double"))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 

@@ -25,7 +25,6 @@ from collections.abc import Iterator
 from itertools import combinations, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,24 +136,23 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, slice_rows: int = 50
     """
     keys = ["mask", "bits", "pair"]
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((4, 0), np.int64)
         for batch in _with_end(batches):
-            rows = batch if held is None else held if batch is None else pd.concat([held, batch], ignore_index=True)
-            if rows is None or not len(rows):
+            rows = held if batch is None else np.concatenate([held, [batch[c].to_numpy() for c in (*keys, "fingerprint")]], axis=1)
+            if not rows.size:
                 continue
-            values = rows[keys].to_numpy()
-            starts = np.concatenate([[0], np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1, [len(rows)]])
+            starts = np.concatenate([[0], np.flatnonzero((rows[:3, 1:] != rows[:3, :-1]).any(axis=0)) + 1, [rows.shape[1]]])
             if batch is not None:  # the last bucket may go on in the next batch
-                held, starts = rows.iloc[starts[-2] :], starts[:-1]
-            links = _search(rows["fingerprint"].to_numpy()[: starts[-1]].view(np.uint64), starts, max_bits)
-            yield pd.DataFrame(links.view(np.int64), columns=["src", "dst"])
+                held, starts = rows[:, starts[-2] :].copy(), starts[:-1]
+            links = _search(rows[3, : starts[-1]].view(np.uint64), starts, max_bits).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["src", "dst"])
 
     dealt = _buckets(prints, max_bits, slice_rows).repartition(*keys).sortWithinPartitions(*keys)
-    return dealt.mapInPandas(of_batches, "src long, dst long")
+    return dealt.mapInArrow(of_batches, "src long, dst long")
 
 
-def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     """The batches, then None."""
     yield from batches
     yield None

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from velostar.warehouse import new_work_dir
 
 SLICE_ROWS = 1_000
-#: Size of the filter of ``without_ids``: 16 MB at most.
-FILTER_BITS = 2**27
+#: The filter of ``without_ids`` has so many bits for each id, and takes 16 MB at most.
+BITS_PER_ID, FILTER_BITS = 64, 2**27
 
 
 def words(text: str | None) -> list[bytes]:
@@ -61,7 +61,8 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     are, so that only the others, nearly all of them rows to drop, are shuffled.
     """
     ids = written(ids.select("doc_id").distinct(), "ids")
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
+    bits = min(FILTER_BITS, BITS_PER_ID * max(1, ids.count()))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits)) + 1
     part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
     # Shuffled before they are counted: a bitmap is larger than the few ids of one task.
     dealt = ids.select(part.alias("_part"), bit.alias("_bit")).repartition("_part")
