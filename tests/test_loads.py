@@ -27,6 +27,13 @@ def table_rows(spark, warehouse):
     }
 
 
+@pytest.fixture(scope="module")
+def loaded_golden(spark, tmp_path_factory):
+    root, warehouse = write_golden(spark, fresh(tmp_path_factory, "g")), fresh(tmp_path_factory, "w")
+    loads.history_load(spark, root, warehouse)
+    return root, warehouse
+
+
 def test_golden_history_load_counts(spark, tmp_path_factory):
     root = write_golden(spark, fresh(tmp_path_factory, "g"))
     out = {(r.table_name, str(r.created_date)): r.row_count for r in loads.history_load(spark, root, fresh(tmp_path_factory, "w")).collect()}
@@ -62,7 +69,7 @@ def test_resume_after_stops_equals_uninterrupted(spark, tmp_path_factory, monkey
     load_dates = loads.load_dates
 
     def stopped(*args):
-        if loads.committed_dates(spark, resumed):
+        if loads.loaded_dates(spark, resumed):
             raise InterruptedError
         return load_dates(*args)
 
@@ -70,14 +77,22 @@ def test_resume_after_stops_equals_uninterrupted(spark, tmp_path_factory, monkey
     with pytest.raises(InterruptedError):
         loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
     monkeypatch.undo()
-    assert loads.committed_dates(spark, resumed) == {FIRST, FIRST + dt.timedelta(days=1)}
-    # A stop inside the next batch: rows of a date were written, not committed.
-    partial = loads.read_published(spark, whole, FACT_STATION_STATEMENT).where(F.col("created_date") == LAST).limit(3)
-    (
-        partial.write.partitionBy("created_date")
-        .parquet(f"{resumed}/history/fact_station_statement/load=stopped")
-    )
-    assert loads.read_published(spark, resumed, FACT_STATION_STATEMENT).where(F.col("created_date") == LAST).count() == 0
+    assert loads.loaded_dates(spark, resumed) == {FIRST, FIRST + dt.timedelta(days=1)}
+    # A stop while the next batch is published: some tables are written, and no reader sees its dates.
+    write_table = loads.write_table
+    before = table_rows(spark, resumed)
+
+    def stopped_writing(rows, warehouse, table):
+        if table.name == "dim_station":
+            raise InterruptedError
+        return write_table(rows, warehouse, table)
+
+    monkeypatch.setattr(loads, "write_table", stopped_writing)
+    with pytest.raises(InterruptedError):
+        loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
+    monkeypatch.undo()
+    for name in (t.name for t in loads.DATED_TABLES):
+        assert table_rows(spark, resumed)[name] == before[name]
     loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
     loads.history_load_resume(spark, root, resumed, FIRST, LAST, batch_days=2)
     assert table_rows(spark, resumed) == table_rows(spark, whole)
@@ -107,24 +122,26 @@ def test_a_register_loaded_late_adds_readings_of_later_days(spark, tmp_path_fact
     assert table_rows(spark, backwards) == table_rows(spark, whole)
 
 
-def test_a_stopped_or_rejected_reload_changes_nothing(spark, tmp_path_factory, monkeypatch):
-    root, warehouse = write_golden(spark, fresh(tmp_path_factory, "g")), fresh(tmp_path_factory, "w")
-    loads.history_load(spark, root, warehouse)
-    before = table_rows(spark, warehouse)
-    # Made up for the test: the day's paris document comes again with one code missing and other bike counts.
-    broken = fresh(tmp_path_factory, "broken")
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda f: f.feed)
+def test_a_rejected_reload_changes_nothing(spark, tmp_path_factory, loaded_golden, feed):
+    """Made up for the test: a day's document comes again without keys."""
+    root, warehouse = loaded_golden
+    before, broken = table_rows(spark, warehouse), fresh(tmp_path_factory, "broken")
     for f in FEEDS:
         rows = read_feed(spark, root, f)
-        if f.feed == "paris":
-            rows = rows.withColumn("numbikesavailable", F.lit(99)).withColumn("stationcode", F.expr("if(pos > 0, stationcode, null)"))
-        rows.write.parquet(f"{broken}/{f.table}.parquet")
+        (rows.withColumn(f.key, F.lit(None).cast("string")) if f is feed else rows).write.parquet(f"{broken}/{f.table}.parquet")
     loads.history_load(spark, broken, warehouse, D2, D2)
     assert table_rows(spark, warehouse) == before
 
+
+def test_a_failed_check_changes_nothing(spark, loaded_golden, monkeypatch):
+    root, warehouse = loaded_golden
+    before = table_rows(spark, warehouse)
+
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(loads, "assert_no_rows", stop)  # all tables are written by then
+    monkeypatch.setattr(loads, "assert_no_rows", stop)  # all tables are staged by then
     with pytest.raises(InterruptedError):
         loads.history_load(spark, root, warehouse, D1, D1)
     assert table_rows(spark, warehouse) == before

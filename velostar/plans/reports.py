@@ -21,7 +21,7 @@ from velostar.operators.relational import (
     sum_docks_by_city,
 )
 from velostar.plans import core
-from velostar.plans.loads import committed_dates, history_load, read_published
+from velostar.plans.loads import loaded_dates, history_load, read_published
 from velostar.schemas import CONSOLIDATE_STATION, DIM_CITY, DIM_STATION, FACT_STATION_STATEMENT
 from velostar.warehouse import new_work_dir
 
@@ -83,7 +83,7 @@ def warehouse_reports(
     ``root`` and stays there for later reports, which need no feeds any more.
     """
     warehouse = warehouse or new_work_dir(spark, "warehouse")
-    if not committed_dates(spark, warehouse):
+    if not loaded_dates(spark, warehouse):
         history_load(spark, root, warehouse)
     none = F.lit(None).cast("string")
     docks = _city_docks(spark, None, names, warehouse).select(
