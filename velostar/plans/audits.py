@@ -301,7 +301,7 @@ WHERE update_text IS NOT NULL AND CAST(split_part(update_text, 'T', 1) AS DATE)
 """
 
 
-def _plain(address: Column) -> Column:
+def plain_address(address: Column) -> Column:
     """Lower case, without white space of any kind at either end."""
     return F.lower(F.regexp_replace(address, r"(?U)^\s+|\s+$", ""))
 
@@ -310,10 +310,11 @@ def unlocated_nantes_stations(spark: SparkSession, root: str) -> DataFrame:
     """Nantes station-days whose address matches no address-list entry that day.
 
     ``near_match`` tells whether a trimmed, case-insensitive comparison would
-    have found one: the usual cause is stray spaces or letter case.
+    have found one: the usual cause is stray spaces or letter case.  A day
+    whose address list holds no address has no list.
     """
     days = core.first_records(spark, root, NANTES, ["address"]).drop("pos")
-    loc = read_feed(spark, root, LOCATIONS_FEED).select("snapshot_date", "localisation")
+    loc = core.first_locations(spark, root).select("snapshot_date", "localisation")
     exact = loc.distinct().select(F.col("snapshot_date").alias("_d"), F.col("localisation").alias("_l"))
     unmatched = days.join(
         exact,
@@ -322,12 +323,12 @@ def unlocated_nantes_stations(spark: SparkSession, root: str) -> DataFrame:
     )
     norm = (
         loc.where(F.col("localisation").isNotNull())
-        .select(F.col("snapshot_date").alias("_d"), _plain(F.col("localisation")).alias("_n"))
+        .select(F.col("snapshot_date").alias("_d"), plain_address(F.col("localisation")).alias("_n"))
         .distinct()
     )
     near = unmatched.join(
         norm,
-        (F.col("snapshot_date") == F.col("_d")) & (_plain(F.col("address")) == F.col("_n")),
+        (F.col("snapshot_date") == F.col("_d")) & (plain_address(F.col("address")) == F.col("_n")),
         "left",
     )
     return near.select(
@@ -346,7 +347,7 @@ SELECT 'nantes-' || n.number AS station_id, n.snapshot_date AS created_date, n.a
             AND lower(regexp_replace(l.localisation, '^\s+|\s+$', '', 'g'))
                 = lower(regexp_replace(n.address, '^\s+|\s+$', '', 'g')))) AS near_match
 FROM nantes_first n
-WHERE NOT EXISTS (SELECT 1 FROM station_locations l WHERE l.snapshot_date = n.snapshot_date
+WHERE NOT EXISTS (SELECT 1 FROM loc_first l WHERE l.snapshot_date = n.snapshot_date
                   AND l.localisation IS NOT DISTINCT FROM n.address)
 """
 

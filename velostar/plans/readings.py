@@ -87,6 +87,38 @@ def city_rentals_by_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reading_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of occupied docks for every reading, by the capacity that the station had at that moment.
+
+    A station's daily record tells its capacity from its update time on.  The
+    records and the readings of a station are put in one row of time, so that
+    each reading takes the last capacity before it, without a range join.
+    """
+    rows = read_readings(spark, root).where("network IS NOT NULL AND code IS NOT NULL AND reported_at IS NOT NULL")
+    readings = rows.groupBy("network", "code", iso_instant("reported_at").alias("at")).agg(
+        F.min_by("bikes", F.struct("snapshot_date", "pos")).alias("bikes")
+    )
+    none = F.lit(None)
+    records = core.station_days(spark, root, columns=["id", "update_text", "capacitty", "created_date"]).where(
+        "update_text IS NOT NULL AND capacitty IS NOT NULL"
+    )
+    events = readings.select(
+        _station_id().alias("station_id"), "at", "bikes", none.cast("int").alias("known"), none.cast("date").alias("day")
+    ).unionByName(
+        records.select(
+            F.col("id").alias("station_id"), iso_instant("update_text").alias("at"), none.cast("int").alias("bikes"),
+            F.col("capacitty").alias("known"), F.col("created_date").alias("day"),
+        )
+    )
+    # At one instant the records come first, the newest day last.
+    in_order = Window.partitionBy("station_id").orderBy("at", F.col("day").asc_nulls_last())
+    capacity = F.last("known", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return events.withColumn("capacity", capacity).where("day IS NULL").select(
+        "station_id", F.col("at").alias("reported_at"), "bikes", "capacity",
+        (F.col("bikes") / F.nullif("capacity", F.lit(0))).alias("occupancy"),
+    )
+
+
 def readings_without_station(spark: SparkSession, root: str) -> DataFrame:
     """Stations that sent readings on a day but are missing from that day's station feed.
 
@@ -187,3 +219,17 @@ FROM station_readings r
 WHERE NOT EXISTS (SELECT 1 FROM station_days s WHERE s.id = r.network || '-' || r.code AND s.created_date = r.snapshot_date)
 GROUP BY network, code, snapshot_date
 """
+READING_OCCUPANCY_SQL = f"""
+WITH {CORE_CTES},
+readings AS (
+  SELECT network || '-' || code AS station_id, instant, bikes FROM (
+    SELECT *, row_number() OVER (PARTITION BY network, code, instant ORDER BY snapshot_date, pos) AS rn
+    FROM (SELECT *, CAST(reported_at AS TIMESTAMPTZ) AS instant FROM station_readings)
+    WHERE network IS NOT NULL AND code IS NOT NULL AND instant IS NOT NULL)
+  WHERE rn = 1),
+capacities AS (
+  SELECT id, CAST(update_text AS TIMESTAMPTZ) AS since, arg_max(capacitty, created_date) AS capacity
+  FROM station_days WHERE update_text IS NOT NULL AND capacitty IS NOT NULL GROUP BY ALL)
+SELECT station_id, timezone('UTC', instant) AS reported_at, bikes, capacity, bikes / nullif(capacity, 0) AS occupancy
+FROM readings ASOF LEFT JOIN capacities ON station_id = id AND instant >= since
+"""
