@@ -9,7 +9,7 @@ from velostar.llm import pieces
 MODEL = pieces.default_model()
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
 with open(MODEL, "rb") as file:
-    OWN = pieces.encoder(file.read())
+    OWN = pieces.PieceEncoder(file.read())
 
 ODD = ["", " ", "   ", "\n", "\n\n a", " " * 37 + "x", "a  \t b", "▁a▁▁", "ﷺ 한국어 עברית", "<s></s><0x41><unk>", "\x00a", "🤖🤖", "éé", "aaaaaaaaaaaaaaaaaaaaaaaaa", "x" * 5000]
 

@@ -14,7 +14,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from math import inf
 
 import ahocorasick
@@ -141,12 +140,6 @@ class PieceEncoder:
         return self.processor.decode(ids.tolist())
 
 
-@lru_cache(maxsize=2)
-def encoder(model: bytes) -> PieceEncoder:
-    """The encoder of a model, built once in each process."""
-    return PieceEncoder(model)
-
-
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row of ``docs (doc_id, text)``.
 
@@ -158,7 +151,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(model)
+        own = PieceEncoder(model)  # for this task alone: Spark keeps the process, and would keep its memory
         for part in slices(batches):
             ends, values, decoded = array("i", [0]), array("i"), []
             for text in part["text"]:

@@ -73,7 +73,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         columns = np.array([statistics(t.as_py()) for t in texts], np.int64).reshape(-1, len(names)).T
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 
-    return docs.withColumn("statistics", of_texts("text"))
+    # Else Spark would work the statistics out once more for every filter on them.
+    return docs.withColumn("statistics", of_texts.asNondeterministic()("text"))
 
 
 def base_failed(s: Column) -> Column:
