@@ -8,6 +8,7 @@ from velostar.plans import (
     approx,
     audits,
     consolidation,
+    knowledge,
     readings,
     reconciliation,
     snapshot,
@@ -104,6 +105,8 @@ CASES = {
     ),
     "station_hourly_profile": (readings.station_hourly_profile, readings.STATION_HOURLY_PROFILE_SQL),
     "city_rentals_by_hour": (readings.city_rentals_by_hour, readings.CITY_RENTALS_BY_HOUR_SQL),
+    "city_service_level": (readings.city_service_level, readings.CITY_SERVICE_LEVEL_SQL),
+    "station_history_as_known": (knowledge.station_history_as_known, knowledge.STATION_HISTORY_AS_KNOWN_SQL),
     "readings_without_station": (readings.readings_without_station, readings.READINGS_WITHOUT_STATION_SQL),
     "load_reconciliation": (reconciliation.load_reconciliation, reconciliation.LOAD_RECONCILIATION_SQL),
 }

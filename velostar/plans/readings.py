@@ -1,4 +1,4 @@
-"""Jobs over readings sent through the day: hourly profiles, rentals, forecasts and stations unknown to the feeds.
+"""Jobs over readings sent through the day: hourly profiles, rentals, service levels, forecasts and unknown stations.
 
 A reading counts once: of rows with the same station and instant, the one of
 the earliest document (then the smallest ``pos``) is kept, so a repeated record
@@ -40,6 +40,33 @@ def bike_readings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dock_readings(spark: SparkSession, root: str) -> DataFrame:
+    """``(station_id, at, bikes, docks)``: as ``bike_readings``, where the number of free docks is known too."""
+    rows = read_readings(spark, root).where("network IS NOT NULL AND code IS NOT NULL AND reported_at IS NOT NULL")
+    return (
+        rows.groupBy("network", "code", iso_instant("reported_at").alias("at"))
+        .agg(F.min_by(F.struct("bikes", "docks"), F.struct("snapshot_date", "pos")).alias("held"))
+        .where("held.bikes IS NOT NULL AND held.docks IS NOT NULL")
+        .select(_station_id().alias("station_id"), "at", "held.bikes", "held.docks")
+    )
+
+
+def station_cities(spark: SparkSession, root: str) -> DataFrame:
+    """``(station_id, city_id)``: the commune of each station's newest day in the feeds."""
+    days = core.station_days(spark, root, columns=["id", "city_code", "created_date"])
+    return days.groupBy(F.col("id").alias("station_id")).agg(F.max_by("city_code", "created_date").alias("city_id"))
+
+
+def local_day(instant: Column, zone: str) -> Column:
+    """The calendar day of an instant in ``zone``."""
+    return utc_date(F.from_utc_timestamp(instant, zone))
+
+
+def _midnight(day: Column, zone: str) -> Column:
+    """Microseconds since 1970 at which ``day`` starts in ``zone``."""
+    return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(F.unix_date(day) * F.lit(24 * MICROS_PER_HOUR)), zone))
+
+
 def _station_id() -> Column:
     return F.concat("network", F.lit("-"), "code")
 
@@ -78,15 +105,48 @@ def city_rentals_by_hour(spark: SparkSession, root: str) -> DataFrame:
             F.sum(F.greatest("change", F.lit(0))).alias("returns"),
         )
     )
-    days = core.station_days(spark, root, columns=["id", "city_code", "created_date"])
-    cities = days.groupBy(F.col("id").alias("station_id")).agg(F.max_by("city_code", "created_date").alias("city_id"))
     return (
-        per_station.join(cities, "station_id", "left")
+        per_station.join(station_cities(spark, root), "station_id", "left")
         .groupBy("city_id", "hour_start")
         .agg(F.count(F.lit(1)).alias("stations"), F.sum("rentals").alias("rentals"), F.sum("returns").alias("returns"))
     )
 
 
+def city_service_level(spark: SparkSession, root: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Share of time in which a city's stations had no bike to rent, or no dock to return one, per day in ``zone``.
+
+    A reading holds until the station's next one.  Time across midnight is
+    split, so a day of 23 or 25 hours counts as long as it is.  Time is summed
+    per station and day before cities are joined, so a large city costs no more.
+    """
+    in_order = Window.partitionBy("station_id").orderBy("at")
+    held = dock_readings(spark, root).withColumn("until", F.lead("at").over(in_order)).where("until IS NOT NULL")
+    day = F.col("day")
+    start = F.greatest(F.unix_micros("at"), _midnight(day, zone))
+    end = F.least(F.unix_micros("until"), _midnight(F.date_add(day, 1), zone))
+    per_station = (
+        held.withColumn("day", F.explode(F.sequence(local_day(F.col("at"), zone), local_day(F.col("until"), zone))))
+        .withColumn("time", end - start)
+        .where("time > 0")
+        .groupBy("station_id", "day")
+        .agg(
+            F.sum("time").alias("time"),
+            F.sum(F.when(F.col("bikes") == 0, F.col("time")).otherwise(0)).alias("no_bikes"),
+            F.sum(F.when(F.col("docks") == 0, F.col("time")).otherwise(0)).alias("no_docks"),
+        )
+    )
+    return (
+        per_station.join(station_cities(spark, root), "station_id", "left")
+        .groupBy("city_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("stations"),
+            (F.sum("time") / F.lit(MICROS_PER_HOUR)).alias("hours"),
+            (F.sum("no_bikes") / F.sum("time")).alias("no_bikes_share"),
+            (F.sum("no_docks") / F.sum("time")).alias("no_docks_share"),
+        )
+    )
+
+
 def reading_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Share of occupied docks for every reading, by the capacity that the station had at that moment.
 
@@ -211,6 +271,30 @@ SELECT city_code AS city_id, hour_start, count(DISTINCT station_id) AS stations,
        CAST(sum(greatest(-change, 0)) AS BIGINT) AS rentals, CAST(sum(greatest(change, 0)) AS BIGINT) AS returns
 FROM changes LEFT JOIN station_city ON station_id = id WHERE change IS NOT NULL GROUP BY ALL
 """
+CITY_SERVICE_LEVEL_SQL = f"""
+WITH {CORE_CTES},
+held AS (
+  SELECT network || '-' || code AS station_id, instant, bikes, docks,
+         lead(instant) OVER (PARTITION BY network, code ORDER BY instant) AS until
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY network, code, instant ORDER BY snapshot_date, pos) AS rn
+    FROM (SELECT *, CAST(reported_at AS TIMESTAMPTZ) AS instant FROM station_readings)
+    WHERE network IS NOT NULL AND code IS NOT NULL AND instant IS NOT NULL)
+  WHERE rn = 1 AND bikes IS NOT NULL AND docks IS NOT NULL),
+days AS (
+  SELECT *, unnest(generate_series(date_trunc('day', timezone('{LOCAL_ZONE}', instant)), timezone('{LOCAL_ZONE}', until), INTERVAL 1 DAY)) AS day
+  FROM held WHERE until IS NOT NULL),
+parts AS (
+  SELECT station_id, CAST(day AS DATE) AS day, bikes, docks,
+         epoch_us(least(until, timezone('{LOCAL_ZONE}', day + INTERVAL 1 DAY))) - epoch_us(greatest(instant, timezone('{LOCAL_ZONE}', day))) AS us
+  FROM days),
+station_city AS (
+  SELECT id, city_code FROM station_days QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_date DESC) = 1)
+SELECT city_code AS city_id, day, count(DISTINCT station_id) AS stations, sum(us) / 3.6e9 AS hours,
+       coalesce(sum(us) FILTER (WHERE bikes = 0), 0) / sum(us) AS no_bikes_share,
+       coalesce(sum(us) FILTER (WHERE docks = 0), 0) / sum(us) AS no_docks_share
+FROM parts LEFT JOIN station_city ON station_id = id WHERE us > 0 GROUP BY ALL
+"""
 READINGS_WITHOUT_STATION_SQL = f"""
 WITH {CORE_CTES}
 SELECT network, code, snapshot_date, count(*) AS readings,
