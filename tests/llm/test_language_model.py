@@ -44,14 +44,42 @@ def test_counts_base_scores_and_gain(spark):
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
 
 
-def test_probabilities_sum_to_one():
+def test_scores_equal_a_plain_softmax():
     rng = random.Random(2)
-    texts = [[rng.choice("abcd") for _ in range(30)] + [lm.END] for _ in range(50)]
-    model = lm.LogBilinear(["a", "b", "c"], np.array([0.2, 0.3, 0.2, 0.25, 0.05]), texts)
-    near, far, total = model.log10_probability
-    for i in range(5):
-        for j in range(5):
-            assert abs(sum(10 ** (near[i] + far[j] - total[i, j])) - 1) < 1e-4
+    texts = [" ".join(rng.choice("abcd") for _ in range(30)) for _ in range(50)]
+    model = lm.LogBilinear(["a", "b", "c"], np.array([0.2, 0.3, 0.2, 0.25, 0.05]))
+    model.learn(*lm.count_examples(model, texts))
+    model.normalise()
+    near, far, target, bias = model.parts()
+    for text in texts[:5]:
+        want, before = 0.0, [4, 4]
+        for token in lm.tokens(text):
+            scores = target @ (near[before[-1]] + far[before[-2]]) + bias
+            number = model.numbers.get(token, 0)
+            want += math.log10(math.exp(scores[number]) / sum(map(math.exp, scores)))
+            before.append(number)
+        assert math.isclose(model.score(lm.tokens(text))[0], want, rel_tol=1e-4)
+
+
+def test_examples_are_counted_over_all_texts(monkeypatch):
+    monkeypatch.setattr(lm, "COUNTED_AT_ONCE", 5)
+    model = lm.LogBilinear(["a", "b"], np.full(4, 0.25))
+    texts = ["a b a b x", None, "a b a b", "b", ""] * 3
+    want = Counter(e for text in texts for e in model.examples(lm.tokens(text)).tolist())
+    examples, counts = lm.count_examples(model, texts)
+    assert dict(zip(examples.tolist(), counts.tolist())) == want
+
+
+def test_more_documents_make_a_better_model(spark):
+    rows = [(i, text) for i, text in made_up_texts().items() if i < 400]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    held_out = F.col("doc_id") % 4 == 0
+
+    def gain(training):
+        scored = lm.score_texts(docs, training, start_rows=10).where(held_out)
+        return scored.agg(F.sum("score") - F.sum("base_score")).first()[0]
+
+    assert gain(~held_out) > gain(~held_out & (F.col("doc_id") < 40))
 
 
 def test_empty_table(spark):

@@ -3,8 +3,10 @@
 The model predicts a word from the two before it: each context word has a
 vector for each position, their sum is compared with the vectors of all words,
 and a softmax over the scores gives the probabilities.  It knows the most
-frequent words and one class for all others.  It is trained by noise-contrastive
-estimation, which needs no softmax, and is normalised afterwards: batched matrix
+frequent words, more of them the larger the corpus, and one class for all
+others.  It is trained by noise-contrastive estimation, which needs no softmax:
+first on a few documents, then in every task on all documents of the task, and
+the tasks' models are averaged.  It is normalised afterwards: batched matrix
 products over all contexts give one table, in which scoring a token is a look-up.
 
 A word outside the model's vocabulary has the probability of its class times its
@@ -15,20 +17,21 @@ Frequent words travel to the tasks; rare ones are counted by a join.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.text import fold, lower_words, read_table
+from velostar.llm.text import fold, lower_words, read_table, slices
 
 END = "\n"  # no word holds a line end
-VOCABULARY = 600
 DIMENSIONS = 24
-NOISE = 16
-FIT_ROWS = 1_500
+NOISE = 64
+#: The first model, from which all tasks go on, learns from so many documents.
+START_ROWS = 1_500
 #: Words of at least this share of all tokens travel to the tasks: one million at most.
 FREQUENT = 1e-6
 COUNTED_AT_ONCE = 500_000
@@ -57,19 +60,19 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 class LogBilinear:
-    """The trained model.  Class 0 stands for all words outside ``words``; the last class is the end."""
+    """The model.  Class 0 stands for all words outside ``words``; the last class is the end."""
 
-    def __init__(self, words: list[str], shares: np.ndarray, texts: list[list[str]], seed: int = 1) -> None:
-        """``shares`` are the classes' shares of all tokens; ``texts`` are token lists to learn from."""
+    def __init__(self, words: list[str], shares: np.ndarray) -> None:
+        """``shares`` are the classes' shares of all tokens."""
         self.numbers = {w: i + 1 for i, w in enumerate(words)} | {END: len(words) + 1}
-        size, rng = len(self.numbers) + 1, np.random.default_rng(seed)
-        self.context = rng.normal(0, 0.1, (2, size, DIMENSIONS))
-        self.target = rng.normal(0, 0.1, (size, DIMENSIONS))
-        self.bias = np.log(shares)
-        classes = [self.classes(t) for t in texts]
-        if classes:
-            self.learn(np.concatenate([self.contexts(c) for c in classes]), np.concatenate(classes), shares, rng)
-        self.log10_probability = self.normalised()
+        self.size, self.shares = len(self.numbers) + 1, shares
+        self.values = np.random.default_rng(1).normal(0, 0.1, (3 * DIMENSIONS + 1) * self.size)
+        self.values[-self.size :] = np.log(shares)
+        self.past = np.full(len(self.values), 1e-3)
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors of the nearer context word, of the farther one and of the target, and the targets' biases."""
+        return *self.values[: -self.size].reshape(3, self.size, DIMENSIONS), self.values[-self.size :]
 
     def classes(self, text: list[str]) -> np.ndarray:
         get = self.numbers.get
@@ -81,36 +84,50 @@ class LogBilinear:
         before = np.concatenate([[end, end], classes])
         return np.stack([before[1:-1], before[:-2]], axis=1)
 
-    def learn(self, contexts: np.ndarray, targets: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> None:
-        """Tell each token from ``NOISE`` others drawn by their shares, in steps scaled by past slopes."""
-        noise_log, cumulative = np.log(NOISE * shares), np.cumsum(shares)
-        values = (self.context[0], self.context[1], self.target, self.bias)
-        past = [np.full(v.shape, 1e-3) for v in values]
-        for batch in np.array_split(rng.permutation(len(targets)), max(1, len(targets) // 2000)):
-            near, far = contexts[batch].T
-            noise = np.minimum(np.searchsorted(cumulative, rng.random((len(batch), NOISE))), len(shares) - 1)
-            words = np.column_stack([targets[batch], noise])
-            expected = self.context[0][near] + self.context[1][far]
-            vectors = self.target[words]
-            scores = np.einsum("bd,bkd->bk", expected, vectors) + self.bias[words] - noise_log[words]
-            wrong = -1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-            wrong[:, 0] += 1
-            to_context = np.einsum("bk,bkd->bd", wrong, vectors)
-            to_words = (wrong[:, :, None] * expected[:, None]).reshape(-1, DIMENSIONS)
-            for i, (rows, slopes) in enumerate(((near, to_context), (far, to_context), (words.ravel(), to_words), (words.ravel(), wrong.ravel()))):
-                slope = np.zeros(values[i].shape)
-                np.add.at(slope, rows, slopes)
-                past[i] += slope**2
-                values[i][...] += 0.05 * slope / np.sqrt(past[i])
-
-    def normalised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Parts of the log10 probability: by nearer word and target, by farther word and target, by context."""
-        near, far = self.context[0] @ self.target.T + self.bias, self.context[1] @ self.target.T
-        total = np.empty((len(near), len(far)))
+    def examples(self, text: list[str]) -> np.ndarray:
+        """Each token with its context as one number."""
+        classes = self.classes(text)
+        near, far = self.contexts(classes).T
+        return (far * self.size + near) * self.size + classes
+
+    def learn(self, examples: np.ndarray, counts: np.ndarray) -> None:
+        """Tell tokens from ``NOISE`` others drawn by their shares, in steps scaled by past slopes.
+
+        Examples are drawn by their counts, three for each different one but no more than there are.
+        """
+        rng, size = np.random.default_rng(len(examples)), self.size
+        draws = int(min(counts.sum(), 3 * len(examples)))
+        drawn = examples[np.searchsorted(np.cumsum(counts), rng.random(draws) * counts.sum(), side="right")]
+        noise_log, cumulative = np.log(NOISE * self.shares), np.cumsum(self.shares)
+        near_vectors, far_vectors, target_vectors, bias = self.parts()
+
+        def summed(rows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+            places = rows[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
+            return np.bincount(places.ravel(), slopes.ravel(), size * DIMENSIONS)
+
+        for batch in np.array_split(drawn, max(1, len(drawn) // 500)):
+            near, far, target = batch // size % size, batch // size**2, batch % size
+            noise = np.minimum(np.searchsorted(cumulative, rng.random(NOISE)), size - 1)
+            expected = near_vectors[near] + far_vectors[far]
+            own, others = target_vectors[target], target_vectors[noise]
+            true_wrong = 1 - _logistic((expected * own).sum(axis=1) + bias[target] - noise_log[target])
+            noise_wrong = -_logistic(expected @ others.T + bias[noise] - noise_log[noise])
+            to_context = true_wrong[:, None] * own + noise_wrong @ others
+            to_target = summed(target, true_wrong[:, None] * expected) + summed(noise, noise_wrong.T @ expected)
+            to_bias = np.bincount(target, true_wrong, size) + np.bincount(noise, noise_wrong.sum(axis=0), size)
+            slope = np.concatenate([summed(near, to_context), summed(far, to_context), to_target, to_bias])
+            self.past += slope**2
+            self.values += 0.1 * slope / np.sqrt(self.past)
+
+    def normalise(self) -> None:
+        """Tabulate the parts of the log10 probability: by nearer word and target, by farther word and target, by context."""
+        near_vectors, far_vectors, target_vectors, bias = self.parts()
+        near, far = near_vectors @ target_vectors.T + bias, far_vectors @ target_vectors.T
+        total = np.empty((self.size, self.size))
         exp_far = np.exp(far).T
-        for start in range(0, len(near), 100):  # sums over all targets, for a hundred nearer words and every farther one
+        for start in range(0, self.size, 100):  # sums over all targets, for a hundred nearer words and every farther one
             total[start : start + 100] = np.log(np.exp(near[start : start + 100]) @ exp_far)
-        return tuple((part / np.log(10)).astype(np.float32) for part in (near, far, total))
+        self.log10_probability = tuple((part / np.log(10)).astype(np.float32) for part in (near, far, total))
 
     def score(self, text: list[str]) -> tuple[float, np.ndarray]:
         """log10 probability of a token list by classes, and the places of words outside the vocabulary."""
@@ -121,12 +138,59 @@ class LogBilinear:
         return float(found.sum(dtype=float)), np.flatnonzero(classes == 0)
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def count_examples(model: LogBilinear, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The different examples of all texts and how often each occurs."""
+    examples, counts = np.empty(0, np.int64), np.empty(0)
+    waiting, size = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        found, places = np.unique(np.concatenate([examples, *waiting]), return_inverse=True)
+        return found, np.bincount(places, np.concatenate([counts, np.ones(size)]), len(found))
+
+    for text in texts:
+        waiting.append(model.examples(tokens(text)))
+        size += len(waiting[-1])
+        if size > COUNTED_AT_ONCE:
+            examples, counts = merged()
+            waiting, size = [], 0
+    return merged()
+
+
+def learn_from_all(model: LogBilinear, docs: DataFrame) -> None:
+    """Improve ``model`` with the texts of all documents.
+
+    Every task counts the word contexts of its documents and learns from them,
+    starting from the same model.  The new model is the mean of the tasks'
+    models, weighted by their tokens.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, counts = count_examples(model, (text.as_py() for part in slices(batches) for text in part["text"]))
+        if len(examples):
+            model.learn(examples, counts)
+            places = np.arange(len(model.values), dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({"place": places, "value": model.values, "weight": np.full(len(places), counts.sum())})
+
+    learned = docs.select("text").mapInArrow(of_task, "place int, value double, weight double")
+    means = learned.groupBy("place").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas()
+    model.values[means["place"].to_numpy()] = means["value"]
+
+
 def share_of(count, all_tokens: int, distinct: int):
     """Smoothed share of a token with ``count`` occurrences; numbers or columns."""
     return (count + 0.5) / (all_tokens + 0.5 * (distinct + 1))
 
 
-def score_texts(docs: DataFrame, training: Column, fit_rows: int = FIT_ROWS) -> DataFrame:
+def vocabulary_size(all_tokens: int) -> int:
+    """Words that the model knows: their cube, the work to normalise it, grows with the root of the corpus."""
+    return int(50 * all_tokens ** (1 / 6))
+
+
+def score_texts(docs: DataFrame, training: Column, start_rows: int = START_ROWS) -> DataFrame:
     """Score every row of ``docs (doc_id, text)`` after learning from those where ``training`` holds.
 
     ``base_score`` is the log10 probability by token counts alone, ``score``
@@ -137,12 +201,16 @@ def score_texts(docs: DataFrame, training: Column, fit_rows: int = FIT_ROWS) ->
     counts = count_tokens(learned).checkpoint()
     all_tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = dict(counts.where(F.col("c") >= all_tokens * FREQUENT).toPandas().itertuples(index=False, name=None))
-    words = sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))[:VOCABULARY]
+    words = sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))[: vocabulary_size(all_tokens)]
     shares = share_of(np.array([frequent[w] for w in words] + [frequent.get(END, 0)], float), all_tokens, distinct)
     rest = max(1 - shares.sum(), 1e-9)  # without training texts nothing would be left
-    ids = learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").toPandas().sort_values("doc_id")
-    model = LogBilinear(words, np.concatenate([[rest], shares]), [tokens(t) for t in sample["text"]])
+    model = LogBilinear(words, np.concatenate([[rest], shares]))
+    if all_tokens:
+        ids = learned.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_rows)
+        start = learned.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
+        model.learn(*count_examples(model, (r.text for r in start.toLocalIterator())))
+        learn_from_all(model, learned)
+    model.normalise()
     log_rest = float(np.log10(rest))
     logs = {w: float(np.log10(share_of(c, all_tokens, distinct))) for w, c in frequent.items()}
 
