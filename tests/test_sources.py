@@ -7,7 +7,7 @@ import os
 from conftest import data_dir
 from velostar.schemas import COMMUNES_FEED_SCHEMA, PARIS_FEED_SCHEMA
 from velostar.sources.feeds import scan_communes_feed, scan_paris_feed
-from velostar.sources.landing import read_json_documents
+from velostar.sources.landing import land_feed_snapshots, read_json_documents
 
 RECORD = type(PARIS_FEED_SCHEMA)([f for f in PARIS_FEED_SCHEMA.fields if f.name not in ("snapshot_date", "pos")])
 
@@ -53,3 +53,10 @@ def test_scans_restrict_dates_and_flatten(spark):
     assert communes.columns == ["snapshot_date", "pos", "code", "nom", "population"]
     assert communes.count() == spark.read.parquet(f"{root}/communes.parquet").where("snapshot_date = DATE'2025-03-03'").count()
     assert COMMUNES_FEED_SCHEMA.fieldNames() == communes.columns
+
+
+def test_landed_files_are_compressed(spark, tmp_path):
+    root = data_dir("sf0.001")
+    land_feed_snapshots(spark, root, str(tmp_path), feeds=["nantes"])
+    files = [p for p in tmp_path.rglob("part-*") if p.is_file()]
+    assert files and all(p.name.endswith(".json.gz") for p in files)
