@@ -82,3 +82,12 @@ def test_renumbered_stations_equal_plain_matching(spark, monkeypatch):
 
 def test_no_match(spark, tmp_path):
     assert matching.match_renumbered_stations(spark, write_golden(spark, str(tmp_path)), limit_m=1).count() == 0
+
+
+def test_address_lists_stay_off_the_driver(spark, tmp_path):
+    """Files of lists that repeat every day are small whatever their number of rows, so their size must not decide."""
+    addresses = spark.createDataFrame([(1, "1 rue a", 0)], "day int, text string, pos long")
+    for name in ("addresses", "known"):
+        addresses.write.parquet(f"{tmp_path}/{name}")
+    near = matching.similar_addresses(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("addresses", "known")))
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()

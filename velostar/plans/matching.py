@@ -72,7 +72,8 @@ def similar_addresses(addresses: DataFrame, known: DataFrame, most_edits: int =
     left = addresses.distinct().select("day", "text", F.explode(_possible_parts(F.col("text"), most_edits)).alias("k"))
     right = known.groupBy("day", F.col("text").alias("other")).agg(F.min("pos").alias("pos"))
     right = right.select("day", "other", "pos", F.explode(_parts(F.col("other"), most_edits)).alias("k"))
-    pairs = left.select("day", "text", "k.*").join(right.select("day", "other", "pos", "k.*"), keys)
+    # Lists repeat from day to day, so their files are far smaller than their rows: too many to send to every task.
+    pairs = left.select("day", "text", "k.*").join(right.select("day", "other", "pos", "k.*").hint("merge"), keys)
     near = pairs.withColumn("distance", F.levenshtein("text", "other", most_edits)).where("distance >= 0")
     return near.groupBy("day", "text").agg(F.min(F.struct("distance", "pos")).alias("best")).select("day", "text", "best.*")
 
@@ -89,8 +90,8 @@ def suggest_station_communes(spark: SparkSession, root: str, most_edits: int = M
     listed = core.first_locations(spark, root).where("localisation IS NOT NULL").withColumnRenamed("snapshot_date", "day")
     known = listed.select("day", plain_address(F.col("localisation")).alias("text"), "pos")
     best = similar_addresses(stations.where("text IS NOT NULL").select("day", "text"), known, most_edits)
-    found = best.join(listed, ["day", "pos"])
-    return stations.join(found, ["day", "text"], "left").select(
+    found = best.join(listed.hint("merge"), ["day", "pos"])
+    return stations.join(found.hint("merge"), ["day", "text"], "left").select(
         "station_id", "created_date", "address", "localisation", "distance", "commune", "insee"
     )
 
