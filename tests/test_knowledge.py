@@ -2,7 +2,9 @@
 
 import random
 
-from velostar.plans.knowledge import known_spans
+import pyarrow as pa
+
+from velostar.plans.knowledge import _spans_of_stations, known_spans
 
 
 def timeline(readings, day):
@@ -22,3 +24,11 @@ def test_every_day_tells_its_own_timeline():
             known = [r[:3] for r in rows if r[3] <= day and (r[4] is None or r[4] >= day)]
             assert sorted(known, key=repr) == timeline(readings, day)
         assert all(r[4] is None or r[3] <= r[4] for r in rows)
+
+
+def test_few_stations_are_python_objects_at_a_time():
+    readings = [[{"known": 1, "start": 1, "bikes": 2}]] * 1_050
+    batch = pa.RecordBatch.from_pydict({"id": [str(i) for i in range(1_050)], "readings": readings})
+    found = list(_spans_of_stations([batch]))
+    assert max(map(len, found)) <= 100
+    assert [s for b in found for s in b["station_id"].to_pylist()] == batch["id"].to_pylist()

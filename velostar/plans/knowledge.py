@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 
+STATIONS_AT_ONCE = 100
 SPANS = ("valid_from", "valid_to", "known_from", "known_to")
 ROWS = pa.schema([("station_id", pa.string()), ("bikes", pa.int32()), *((name, pa.int32()) for name in SPANS)])
 
@@ -56,7 +57,8 @@ def known_spans(readings: Iterable[tuple[int, int, int | None]]) -> list[tuple]:
 
 
 def _spans_of_stations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    # A batch holds thousands of stations with all their readings; few are Python objects at a time.
+    for batch in (batch.slice(i, STATIONS_AT_ONCE) for batch in batches for i in range(0, len(batch), STATIONS_AT_ONCE)):
         rows = [
             {"station_id": station, "bikes": bikes} | dict(zip(SPANS, spans, strict=True))
             for station, readings in zip(batch["id"].to_pylist(), batch["readings"].to_pylist(), strict=True)
