@@ -71,3 +71,14 @@ def test_odd_rows_and_large_hosts(spark, monkeypatch):
     assert all(got[i] == f"w{i}" for i in range(100))
     assert (got[200], got[201], got[None]) == ("", "", "ok") and got[203] == " ".join(["long<"] * 50_000)
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_text_on_two_pages_of_a_large_host_goes(spark, monkeypatch):
+    """Two pages seldom meet in one group; the notice that only they share is repeated text all the same."""
+    monkeypatch.setattr(main_text, "PAGES_PER_GROUP", 4)
+    notice = "notice {0} about the works in street {0} until day {0} of this month"
+    pages = [(i, "http://e.example", f"<p>{notice.format(i % 40)}</p><div>story {i}</div>") for i in range(80)]
+    pages += [(i, "http://e.example", "<p>one page of the host that was saved again under more names</p>") for i in range(100, 120)]
+    got = texts_of(spark, pages)
+    assert all(got[i] == f"story {i}" for i in range(80))
+    assert {got[i] for i in range(100, 120)} == {"one page of the host that was saved again under more names"}

@@ -8,6 +8,9 @@ runs are boilerplate and go; unique runs stay.  The text of menus and footers
 that are marked as such is part of the stream as well, so that it gives away the
 same text where another page leaves the mark out.
 
+Streams hold a bounded number of pages.  A host with more has several streams,
+and the runs of each are also looked up among those of all its other pages.
+
 An article stays whole even if other pages repeat it: it may be published twice.
 """
 
@@ -23,6 +26,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +55,8 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sour
 RUN_TOKENS = 8
 PAGES_PER_GROUP = 500
 LARGE_HOSTS = 1_000_000
+#: Odd factors that tell the places in a run apart when its words' hashes are added up.
+PLACES = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(RUN_TOKENS)], np.uint64)
 
 
 def one_spaced(text: str) -> str:
@@ -131,10 +137,25 @@ def blocks(html: str | None) -> list[tuple[int, str]]:
     return [(kind, " ".join(texts)) for kind, texts in joined]
 
 
-def repeated(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
+def outer_texts(page: list[tuple[int, str]]) -> tuple[str, ...]:
+    """The texts of a page's blocks outside its article."""
+    return tuple(text for kind, text in page if kind != ARTICLE)
+
+
+def run_keys(texts: tuple[str, ...]) -> np.ndarray:
+    """A 64-bit hash of each run of ``RUN_TOKENS`` tokens in a page's outer texts, by its start."""
+    tokens = [token for text in texts for token in ("", *text.split(" "))] + [""]
+    if len(tokens) < RUN_TOKENS:
+        return np.empty(0, np.int64)
+    hashes = pd.util.hash_array(np.array(tokens, object), categorize=False)
+    return (np.lib.stride_tricks.sliding_window_view(hashes, RUN_TOKENS) * PLACES).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def repeated(tokens: np.ndarray, pages: np.ndarray, elsewhere: np.ndarray | None = None) -> np.ndarray:
     """Which tokens of a stream lie in a run of ``RUN_TOKENS`` or more that occurs on distinct pages.
 
-    ``tokens`` are numbers and ``pages`` ascend.  The suffix array is sorted by
+    ``tokens`` are numbers and ``pages`` ascend.  ``elsewhere`` marks the starts
+    of runs that pages outside the stream repeat.  The suffix array is sorted by
     the first ``RUN_TOKENS`` tokens, which settles where such runs start: a
     longer repeated run is a row of them.
     """
@@ -147,8 +168,8 @@ def repeated(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
     ends = np.append(starts[1:], len(suffixes)) - 1
     spread = pages[suffixes[starts]] != pages[suffixes[ends]]
-    begins = spread[rank].astype(int)
-    covered = np.cumsum(begins)
+    begins = spread[rank] if elsewhere is None else spread[rank] | elsewhere
+    covered = np.cumsum(begins.astype(int))
     covered[RUN_TOKENS:] -= covered[:-RUN_TOKENS].copy()
     return covered > 0
 
@@ -165,10 +186,13 @@ def unique_words(words: list[str], covered: list[bool]) -> Iterator[str]:
             yield from run
 
 
-def main_texts(pages: list[tuple[np.ndarray, np.ndarray]]) -> list[str]:
-    """The main text of each page, given as kinds and texts of its blocks, all of one host."""
+def main_texts(pages: list[tuple[np.ndarray, np.ndarray]], shared: np.ndarray) -> list[str]:
+    """The main text of each page, given as kinds and texts of its blocks, all of one host.
+
+    ``shared`` are the keys of runs that occur on distinct pages of the whole host.
+    """
     numbers: dict[str, int] = {}
-    tokens, of_page, streams, places = [], [], {}, []
+    tokens, of_page, streams, places, elsewhere = [], [], {}, [], []
     for kinds, texts in pages:
         outside = tuple((i, t) for i, (k, t) in enumerate(zip(kinds, texts, strict=True)) if k != ARTICLE)
         # Pages whose outer text is the same word for word are one page, or copies would erase each other.
@@ -179,8 +203,11 @@ def main_texts(pages: list[tuple[np.ndarray, np.ndarray]]) -> list[str]:
                 tokens += [0, *(numbers.setdefault(w, len(numbers) + 1) for w in text.split(" "))]
             tokens += [0, -len(streams)]
             of_page += [len(streams)] * (len(tokens) - len(of_page))
+            if len(shared):
+                begins = np.isin(run_keys(key), shared)
+                elsewhere.append(np.pad(begins, (0, len(tokens) - streams[key] - len(begins))))
         places.append((streams[key], outside))
-    covered = repeated(np.array(tokens), np.array(of_page))
+    covered = repeated(np.array(tokens), np.array(of_page), np.concatenate(elsewhere) if elsewhere else None)
     found = []
     for (kinds, texts), (at, outside) in zip(pages, places, strict=True):
         kept = {i: t for i, (k, t) in enumerate(zip(kinds, texts, strict=True)) if k == ARTICLE}
@@ -199,14 +226,35 @@ def page_host(url: Column) -> Column:
 
 
 def _grouped(pages: DataFrame) -> DataFrame:
-    """Add ``host`` and ``part``: pages of a large host are dealt to groups of about ``PAGES_PER_GROUP``."""
+    """Add ``host``, ``part`` and ``parts``: pages of a large host are dealt to ``parts`` groups of about ``PAGES_PER_GROUP``."""
     hosts = pages.groupBy(page_host(F.col("url")).alias("host")).count()
     # At most LARGE_HOSTS hosts can have this many pages, so their list may go to every task.
     least = F.greatest(F.lit(PAGES_PER_GROUP), F.ceil(F.lit(pages.count() / LARGE_HOSTS)))
     large = hosts.where(F.col("count") > least).select("host", F.ceil(F.col("count") / PAGES_PER_GROUP).alias("parts"))
-    part = F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    part = F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))).cast("int")  # other hosts are one group
     placed = pages.withColumn("host", page_host(F.col("url"))).join(F.broadcast(large), "host", "left")
-    return placed.withColumn("part", part).drop("parts")
+    return placed.withColumn("part", part)
+
+
+def _shared_runs(placed: DataFrame) -> DataFrame:
+    """``(host, part, run)``: runs on distinct pages of a large host, for each group with a page that needs them."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = [blocks(html) for html in part["html"].to_pylist()]
+            outside = [outer_texts(page) for page in found]
+            runs = [np.unique(run_keys(texts)) for texts in outside]
+            at = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+            # Pages with the same outer text count as one.
+            pages = pd.util.hash_array(np.array(["\n".join(texts) for texts in outside], object), categorize=False).view(np.int64)
+            unexplained = pa.array([any(kind == UNKNOWN for kind, _ in page) for page in found], pa.bool_())
+            groups = pc.if_else(unexplained, part["part"], pa.scalar(None, pa.int32()))
+            columns = [part["host"].take(pa.array(at)), groups.take(pa.array(at)), pa.array(pages[at]), pa.array(np.concatenate(runs))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "part", "page", "run"])
+
+    runs = placed.where("parts IS NOT NULL").select("host", "part", "html").mapInArrow(of_batches, "host string, part int, page long, run long")
+    on_pages = runs.groupBy("host", "run").agg(F.min("page").alias("first"), F.max("page").alias("last"), F.collect_set("part").alias("parts"))
+    return on_pages.where("first < last").select("host", F.explode("parts").alias("part"), "run")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -218,22 +266,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     one host.  Repeated rows stay repeated.
     """
 
+    def of_explained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pages whose markup explains all their text."""
+        for part in slices(batches):
+            found = [blocks(html) for html in part["html"].to_pylist()]
+            at = pa.array([i for i, page in enumerate(found) if all(kind != UNKNOWN for kind, _ in page)], pa.int64())
+            texts = pa.array([" ".join(text for kind, text in found[i] if kind == ARTICLE) for i in at.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([part["page_id"].take(at), part["url"].take(at), texts], ["page_id", "url", "text"])
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The blocks to compare: all of pages with unexplained text, of others those outside the article."""
         for part in slices(batches):
             found = [blocks(html) for html in part["html"].to_pylist()]
+            unexplained = [any(kind == UNKNOWN for kind, _ in page) for page in found]
+            found = [page if whole else [b for b in page if b[0] != ARTICLE] for page, whole in zip(found, unexplained, strict=True)]
             kinds = pa.array([[k for k, _ in page] for page in found], pa.list_(pa.int32()))
             texts = pa.array([[t for _, t in page] for page in found], pa.list_(pa.string()))
             names = ["page_id", "url", "host", "part"]
-            yield pa.RecordBatch.from_arrays([*(part[n] for n in names), kinds, texts], [*names, "kinds", "texts"])
-
-    def of_host(group: pd.DataFrame) -> pd.DataFrame:
-        texts = main_texts(list(zip(group["kinds"], group["texts"], strict=True)))
-        return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts})
-
-    parsed = _grouped(pages.select(F.col("page_id").cast("long"), "url", "html")).mapInArrow(
-        of_batches, "page_id long, url string, host string, part int, kinds array<int>, texts array<string>"
-    )
-    return parsed.groupBy("host", "part").applyInPandas(of_host, "page_id long, url string, text string")
+            columns = [*(part[n] for n in names), pa.array(unexplained, pa.bool_()), kinds, texts]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "unexplained", "kinds", "texts"])
+
+    def of_host(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        texts = main_texts(list(zip(group["kinds"], group["texts"], strict=True)), shared["run"].to_numpy())
+        return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts})[group["unexplained"].astype(bool)]
+
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
+    placed = _grouped(pages)
+    parsed = placed.drop("parts").mapInArrow(
+        of_batches, "page_id long, url string, host string, part int, unexplained boolean, kinds array<int>, texts array<string>"
+    ).where("size(texts) > 0")
+    schema = "page_id long, url string, text string"
+    compared = parsed.groupBy("host", "part").cogroup(_shared_runs(placed).groupBy("host", "part")).applyInPandas(of_host, schema)
+    return pages.mapInArrow(of_explained, schema).unionByName(compared)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
