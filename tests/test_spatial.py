@@ -1,5 +1,6 @@
 """Spatial jobs against brute force: every pair compared, components by union-find."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck_views
 from velostar.functions.geo import EARTH_RADIUS_M
 from velostar.operators.graph import connected_components
+from velostar.operators.spatial import with_xyz
 from velostar.plans import core, spatial
 
 
@@ -76,3 +78,13 @@ def test_a_crowded_block_needs_few_links(spark, monkeypatch):
 def test_nearest_alternative_matches_brute_force(spark, folder):
     root = data_dir(folder)
     assert_same_rows(spatial.nearest_alternative_station(spark, root), duck_views(root), spatial.NEAREST_ALTERNATIVE_STATION_SQL)
+
+
+def test_the_search_starts_smaller_where_stations_are_dense(spark):
+    # Made up: as many stations on one square kilometre as on a hundred.
+    def radius(step):
+        rows = [(dt.date(2024, 1, 1), f"s{i}", 48.8 + i % 60 * step, 2.3 + i // 60 * step) for i in range(3600)]
+        stations = spark.createDataFrame(rows, "created_date date, cand string, lat double, lon double")
+        return spatial.NEAREST_RADII_M[spatial._first_radius(with_xyz(stations, "lat", "lon"))]
+
+    assert radius(0.00015) * 4 <= radius(0.0015) < 1000

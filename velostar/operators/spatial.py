@@ -9,6 +9,7 @@ pairs alike: chord = 2 R sin(d / 2R).
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,13 @@ def neighbour_keys(side: float, prefix: str = "_n") -> Column:
     )
 
 
-def chord(a: str, b: str) -> Column:
-    """Straight-line distance between points with columns ``{a}_x``... and ``{b}_x``..."""
-    return F.sqrt(sum(F.pow(F.col(f"{a}_{c}") - F.col(f"{b}_{c}"), 2) for c in "xyz"))
+def cubes_within(radius: float) -> Column:
+    """Hashes of the cubes of side ``2 * radius`` that may hold places within ``radius`` of each point, as an array to explode.
+
+    They are those of ``xxhash64(*cube_key(2 * radius))``.
+    """
+    def cube(axis: str, step: int) -> Column:
+        return F.floor((F.col(f"_{axis}") + F.lit(step * radius)) / F.lit(2 * radius)).cast("long")
+
+    corners = itertools.product((-1, 1), repeat=3)
+    return F.array_distinct(F.array(*[F.xxhash64(*[cube(a, step) for a, step in zip("xyz", c, strict=True)]) for c in corners]))

@@ -8,20 +8,25 @@ hot cell.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.functions.geo import EARTH_RADIUS_M, haversine_m
 from velostar.operators.graph import connected_components
-from velostar.operators.spatial import chord, chord_of, cube_key, neighbour_keys, with_xyz
+from velostar.operators.spatial import chord_of, cube_key, cubes_within, with_xyz
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
 
 DEFAULT_RADIUS_M = 100.0
 CELL = ["_cx", "_cy", "_cz"]
-# Search levels for the nearest station: cube sides in metres, each 8 times
-# the previous, the last one larger than the Earth so that it holds everything.
-NEAREST_LEVELS_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, 2 * EARTH_RADIUS_M + 1.0)
+# Search radii for the nearest station, in metres; the last one reaches every place on Earth.
+NEAREST_RADII_M = (*(2.0 * 4**i for i in range(12)), 4 * EARTH_RADIUS_M)
+# The search starts with cubes that hold about so many candidates.
+CANDIDATES_PER_CUBE = 4
+# So few places still to settle go to the candidates, which then stay where they are.
+FEW_PLACES = 50_000
 
 
 def station_proximity_clusters(spark: SparkSession, root: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
@@ -64,14 +69,22 @@ def station_proximity_clusters(spark: SparkSession, root: str, radius_m: float =
     return labelled.join(sizes, "cluster_id").select("station_id", "cluster_id", "cluster_size")
 
 
+def _first_radius(candidates: DataFrame) -> int:
+    """Place in the radii of the largest whose cubes hold ``CANDIDATES_PER_CUBE`` candidates of a day or fewer on average."""
+    cubes = [F.approx_count_distinct(F.xxhash64("created_date", *cube_key(2 * radius))) for radius in NEAREST_RADII_M]
+    rows, *used = candidates.agg(F.count(F.lit(1)), *cubes).first()
+    return max((i for i, n in enumerate(used) if rows <= CANDIDATES_PER_CUBE * n), default=0)
+
+
 def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
     """For each empty reading (no bike), the nearest other reading of that day with bikes.
 
-    Candidates are searched in growing cube neighbourhoods; a reading is
-    settled at the first level whose best candidate lies within the cube
-    side, which proves no closer candidate exists outside.  The last level
-    holds the whole sphere, so every reading with any candidate that day is
-    settled exactly, with ties going to the smaller station id.
+    Candidates are searched within growing radii; a reading is settled by the
+    first radius that holds one.  The first radius follows from how densely the
+    candidates lie, so that a reading meets few of them however many stations
+    there are.  The last holds the whole sphere, so every reading with any
+    candidate that day is settled exactly, with ties going to the smaller
+    station id.
     """
     readings = (
         core.station_days(spark, root, columns=["id", "created_date", "bicycle_available", "exact_latitude", "exact_longitude"])
@@ -83,65 +96,40 @@ def nearest_alternative_station(spark: SparkSession, root: str) -> DataFrame:
             F.col("exact_latitude").alias("lat"),
             F.col("exact_longitude").alias("lon"),
         )
+        .checkpoint()  # read for the searches, the candidates and the result
     )
     empty = readings.where(F.col("bikes") == 0)
     # The answer depends only on the day and the position: each distinct
     # (day, position) is solved once, so many empty readings at one spot
     # cost one search.
-    queries = with_xyz(empty.select("created_date", "lat", "lon").distinct(), "lat", "lon").select(
-        "created_date", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
-        F.col("_x").alias("q_x"), F.col("_y").alias("q_y"), F.col("_z").alias("q_z"),
-    )
+    pending = with_xyz(empty.select("created_date", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon")).distinct(), "q_lat", "q_lon")
     # Candidates at one position: only the smallest id can win a tie there.
     candidates = with_xyz(
         readings.where(F.col("bikes") > 0).groupBy("created_date", "lat", "lon").agg(F.min("station_id").alias("cand")),
         "lat",
         "lon",
     ).checkpoint()  # read again at every search level
-    pending = queries.checkpoint()
-    settled = []
-    for side_m in NEAREST_LEVELS_M:
-        side = chord_of(side_m) if side_m < 2 * EARTH_RADIUS_M else side_m
-        q = (
-            pending.withColumn("_x", F.col("q_x"))
-            .withColumn("_y", F.col("q_y"))
-            .withColumn("_z", F.col("q_z"))
-            .select(
-                "created_date", "q_lat", "q_lon", "q_x", "q_y", "q_z",
-                F.explode(neighbour_keys(side)).alias("_n"),
-            )
-            .select("created_date", "q_lat", "q_lon", "q_x", "q_y", "q_z", "_n.*")
-        )
-        c = candidates.select(
-            F.col("created_date").alias("c_date"), "cand", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
-            F.col("_x").alias("c_x"), F.col("_y").alias("c_y"), F.col("_z").alias("c_z"), *cube_key(side),
-        )
-        pairs = q.join(
-            c,
-            (F.col("created_date") == F.col("c_date"))
-            & (F.col("_nx") == F.col("_cx")) & (F.col("_ny") == F.col("_cy")) & (F.col("_nz") == F.col("_cz")),
+    pending = pending.checkpoint()
+    left, settled = pending.count(), []
+    for radius in NEAREST_RADII_M[_first_radius(candidates) :]:
+        # Cubes twice as wide as the radius: all places within it lie in 2 x 2 x 2 of them.
+        q = pending.select("created_date", "q_lat", "q_lon", F.explode(cubes_within(radius)).alias("cube"))
+        q = F.broadcast(q) if left <= FEW_PLACES else q
+        c = candidates.select("created_date", "cand", "lat", "lon", F.xxhash64(*cube_key(2 * radius)).alias("cube"))
+        distance = haversine_m(F.col("q_lat"), F.col("q_lon"), F.col("lat"), F.col("lon"))
+        near = q.join(c, ["created_date", "cube"]).withColumn("distance_m", distance).where(F.col("distance_m") < radius * (1 - 1e-6))
+        done = (
+            near.groupBy("created_date", "q_lat", "q_lon")
+            .agg(F.min(F.struct("distance_m", F.col("cand").alias("nearest_id"))).alias("_b"))
+            .select("created_date", "q_lat", "q_lon", "_b.nearest_id", "_b.distance_m")
+            .checkpoint()
         )
-        best = pairs.groupBy("created_date", "q_lat", "q_lon").agg(
-            F.min(
-                F.struct(
-                    haversine_m(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon")).alias("distance_m"),
-                    F.col("cand").alias("nearest_id"),
-                    chord("q", "c").alias("chord"),
-                )
-            ).alias("_b")
-        ).select("created_date", "q_lat", "q_lon", "_b.*")
-        done = best.where(F.col("chord") <= F.lit(side)).select(
-            "created_date", "q_lat", "q_lon", "nearest_id", "distance_m"
-        ).checkpoint()
         settled.append(done)
-        pending = pending.join(
-            done.select("created_date", "q_lat", "q_lon"), ["created_date", "q_lat", "q_lon"], "left_anti"
-        ).checkpoint()
-        if pending.isEmpty():
+        pending = pending.join(done, ["created_date", "q_lat", "q_lon"], "left_anti").checkpoint()
+        left = pending.count()
+        if not left:
             break
-    solved = settled[0]
-    for s in settled[1:]:
-        solved = solved.unionByName(s)
+    solved = reduce(DataFrame.unionByName, settled)
     positions = empty.select("station_id", "created_date", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
     return positions.join(solved, ["created_date", "q_lat", "q_lon"], "inner").select(
         "station_id", "created_date", "nearest_id", "distance_m"
