@@ -147,3 +147,12 @@ def test_create_tables(spark, tmp_path):
     assert read_table(spark, warehouse, CONSOLIDATE_CITY).count() == 0
     create_tables(spark, warehouse, [CONSOLIDATE_CITY], reset=False)
     assert read_table(spark, warehouse, CONSOLIDATE_CITY).columns == CONSOLIDATE_CITY.columns
+
+
+def test_record_hashes_tell_nulls_and_nested_fields_apart(spark):
+    from velostar.operators.dedup import record_hash
+
+    places = [None, (None, None), (1.0, None), (None, 1.0), (0.0, 1.0), (-0.0, 1.0)]
+    rows = [(a, b, p) for a, b in ((1, None), (None, 1), (None, None)) for p in places]
+    records = spark.createDataFrame(rows, "a int, b int, place struct<lon: double, lat: double>")
+    assert records.select(*record_hash(records, records.columns)).distinct().count() == records.distinct().count() == 15
