@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.networks import NETWORKS, Network
+from velostar.operators.dedup import record_hash
 from velostar.operators.validity import day_checks, keep_valid_days
 from velostar.plans import core
 from velostar.plans.sql_views import CORE_CTES
@@ -17,10 +18,11 @@ COUNTS = ["repeated", "conflicting", "without_commune", "loaded"]
 def _network_counts(spark: SparkSession, root: str, network: Network, in_fact: DataFrame) -> DataFrame:
     records = read_feed(spark, root, network.feed)
     key = ["snapshot_date", network.code]
-    # Equal records first become one row with their number; the version with the smallest position is the one loaded.
+    # Equal records, told apart by a hash, first become one row with their number; the version with the
+    # smallest position is the one loaded.
     versions = (
         keep_valid_days(records, network.feed)
-        .groupBy(*[c for c in records.columns if c != "pos"])
+        .groupBy(*key, *record_hash(records, [c for c in records.columns if c not in ("pos", *key)]))
         .agg(F.min("pos").alias("pos"), F.count(F.lit(1)).alias("copies"))
     )
     codes = versions.groupBy(*key).agg(F.min_by("copies", "pos").alias("equal"), F.sum("copies").alias("records"))
@@ -50,7 +52,8 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ``conflicting``: a later record of a station's code, equal to the first one
     or not.  ``without_commune``: the first record, but the fact leaves it out.
     """
-    in_fact = core.fact_rows(spark, root).select("id", F.col("created_date").alias("snapshot_date"), F.lit(True).alias("in_fact"))
+    days = core.station_days(spark, root, columns=["id", "city_code", "created_date"])
+    in_fact = core.attach_known_city(days, core.commune_first_seen(spark, root)).select("id", F.col("created_date").alias("snapshot_date"), F.lit(True).alias("in_fact"))
     paris, nantes = (_network_counts(spark, root, n, in_fact) for n in NETWORKS)
     return paris.unionByName(nantes)
 
