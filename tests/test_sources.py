@@ -60,3 +60,15 @@ def test_landed_files_are_compressed(spark, tmp_path):
     land_feed_snapshots(spark, root, str(tmp_path), feeds=["nantes"])
     files = [p for p in tmp_path.rglob("part-*") if p.is_file()]
     assert files and all(p.name.endswith(".json.gz") for p in files)
+
+
+def test_a_new_table_is_written_without_staging(spark):
+    from pathlib import Path
+
+    from velostar.plans.consolidation import consolidate_nantes_statements
+    from velostar.warehouse import shared_dir
+
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("velostar-staging-*"))
+    assert consolidate_nantes_statements(spark, data_dir("sf0.001")).count() > 0
+    assert set(folder.glob("velostar-staging-*")) == before
