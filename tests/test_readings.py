@@ -46,3 +46,7 @@ def test_the_newest_day_does_not_reach_its_own_forecast(spark, tmp_path):
     assert len(out) == 24 and {r.station_id for r in out.values()} == {"paris-1"}
     assert {r.predicted_bikes for r in out.values()} == {10.0}
     assert out[8].actual_bikes == 2.0 and out[9].actual_bikes is None and out[8].last_bikes == 10
+
+
+def test_forecast_reads_the_readings_once(spark):
+    assert readings.forecast_station_bikes_by_hour(spark, data_dir("sf0.001")).inputFiles() == []

@@ -211,6 +211,7 @@ def forecast_station_bikes_by_hour(spark: SparkSession, root: str, zone: str = L
     readings = bike_readings(spark, root).select(
         "station_id", "at", "bikes", utc_date(local).alias("day"), F.pmod(_hours(local), F.lit(24)).cast("int").alias("hour")
     )
+    readings = readings.checkpoint()  # read for each of the means below
     newest = readings.agg(F.max("day")).first()[0]
     weekend = F.weekday("day") >= 5
     same_kind = weekend == F.lit(newest is not None and newest.weekday() >= 5)
