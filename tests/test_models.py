@@ -73,3 +73,7 @@ def test_usage_clusters_assign_nearest_centre(spark, root):
         for r in rows
     )
     assert nearest >= 0.99 * len(rows)
+
+
+def test_features_are_derived_from_stored_station_days(spark):
+    assert models.station_day_features(spark, data_dir("sf0.001")).inputFiles() == []

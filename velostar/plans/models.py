@@ -42,7 +42,7 @@ def station_day_features(spark: SparkSession, root: str) -> DataFrame:
         F.col("bicycle_available").alias("bikes"),
         F.col("bicycle_docks_available").alias("docks"),
         F.col("capacitty").alias("capacity"),
-    )
+    ).checkpoint()  # read for training and again for the forecast
     day_no = F.datediff("created_date", F.lit("1970-01-01").cast("date"))
     by_station = Window.partitionBy("station_id").orderBy(day_no)
     week = by_station.rangeBetween(-6, 0)
