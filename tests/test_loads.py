@@ -44,6 +44,22 @@ def test_golden_history_load_counts(spark, tmp_path_factory):
     assert out[("dim_city", "None")] == 6
 
 
+def test_published_rows_come_from_files_of_one_date(spark, tmp_path_factory, monkeypatch):
+    """Station rows are shuffled once, when they are staged; publishing needs no shuffle."""
+    root, most_dates = write_golden(spark, fresh(tmp_path_factory, "g")), {}
+    write_dates = loads.write_dates
+
+    def watched(rows, warehouse, table):
+        files = rows.groupBy(F.input_file_name()).agg(F.countDistinct("created_date").alias("dates"))
+        most_dates[table.name] = files.agg(F.max("dates")).first()[0]
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        write_dates(rows, warehouse, table)
+
+    monkeypatch.setattr(loads, "write_dates", watched)
+    loads.history_load(spark, root, fresh(tmp_path_factory, "w"))
+    assert most_dates == {"consolidate_station": 1, "consolidate_station_statement": 1, "fact_station_statement": 1}
+
+
 def test_daily_loads_equal_one_load_and_reloads_are_idempotent(spark, tmp_path_factory):
     root = data_dir("odd")
     whole = fresh(tmp_path_factory, "whole")
